@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lineagebook import config
 from lineagebook.functions.columns import clean_name, null_if_token, release_date
+from lineagebook.session import cut_lineage
 
 # Largest number of sheets whose layouts are broadcast to the data-row scan; beyond it the
 # layouts are joined by a shuffle on (file_id, sheet_name).
@@ -125,20 +126,29 @@ class ReleaseLayouts:
             self.manifest = self.manifest.join(files.select("file_id").distinct(), "file_id", "left_semi")
         self.sheet_rows = sheet_rows.join(self.manifest.select("file_id"), "file_id", "left_semi")
         self._n_monthly: int | None = None
+        self._headers: DataFrame | None = None
+        self._layouts: DataFrame | None = None
 
     # profile -------------------------------------------------------------------------------
+    def headers(self) -> DataFrame:
+        """Clean header cells of every data sheet (one row per sheet and column), materialised
+        once in the checkpoint folder: every later profile step reads this small table."""
+        if self._headers is None:
+            cleaned = clean_names(header_cells(self.sheet_rows, data_sheet_names()))
+            self._headers = cut_lineage(cleaned.withColumn(
+                "_hist", F.col("sheet_name") == config.HISTORICAL_SHEET_NAME))
+        return self._headers
+
     def inventory(self) -> DataFrame:
-        return column_inventory(self.sheet_rows)
+        return self.headers().where(~F.col("_hist")).select(
+            "file_id", "sheet_name", "column_position", "column_name")
 
     def kept(self) -> DataFrame:
         return exclude_columns(self.inventory())
 
     def n_monthly_sheets(self) -> int:
         if self._n_monthly is None:
-            self._n_monthly = (self.sheet_rows
-                               .where((F.col("row_number") == config.HEADER_ROW)
-                                      & F.col("sheet_name").isin(*config.MONTHLY_SHEET_NAMES))
-                               .select(*SHEET_KEY).distinct().count())
+            self._n_monthly = self.inventory().select(*SHEET_KEY).distinct().count()
         return self._n_monthly
 
     def resolved(self) -> DataFrame:
@@ -164,7 +174,7 @@ class ReleaseLayouts:
         return mapped.select(*SHEET_KEY, "canonical", "column_position")
 
     def _historical_positions(self) -> DataFrame:
-        cleaned = clean_names(header_cells(self.sheet_rows, (config.HISTORICAL_SHEET_NAME,)))
+        cleaned = self.headers().where(F.col("_hist"))
         target = None
         for src, canonical in config.HISTORICAL_COLUMNS:
             cond = F.col("column_name") == src
@@ -175,7 +185,9 @@ class ReleaseLayouts:
     def layouts(self, monthly: bool = True, historical: bool = True) -> DataFrame:
         """One row per data sheet: ``_layout`` (canonical name -> 1-based position; the first
         position wins if two headers map to one name), ``_hist``, and the sheet's input order
-        keys ``_file_name`` and ``_sheet_pos``."""
+        keys ``_file_name`` and ``_sheet_pos``. Materialised once per selection."""
+        if monthly and historical and self._layouts is not None:
+            return self._layouts
         parts = []
         if monthly:
             parts.append(self._monthly_positions().withColumn("_hist", F.lit(False)))
@@ -189,9 +201,12 @@ class ReleaseLayouts:
             F.map_from_entries(F.collect_list(F.struct("canonical", "p"))).alias("_layout"))
         sheets = self.manifest.select(
             "file_id", F.col("file_name").alias("_file_name"), F.col("sheet_names").alias("_sheet_names"))
-        return per_sheet.join(sheets, "file_id").select(
+        out = cut_lineage(per_sheet.join(sheets, "file_id").select(
             *SHEET_KEY, "_hist", "_layout", "_file_name",
-            F.array_position(F.col("_sheet_names"), F.col("sheet_name")).cast("int").alias("_sheet_pos"))
+            F.array_position(F.col("_sheet_names"), F.col("sheet_name")).cast("int").alias("_sheet_pos")))
+        if monthly and historical:
+            self._layouts = out
+        return out
 
     def data_rows(self, monthly: bool = True, historical: bool = True) -> DataFrame:
         """Data rows (row 3 on) of the data sheets, each with its sheet's layout columns."""
@@ -215,8 +230,17 @@ def _present(name: str) -> Column:
     return F.map_contains_key(F.col("_layout"), F.lit(name))
 
 
+def raw_release_cells() -> list[Column]:
+    """First step of reading a row: each canonical column's cell text (``_c_<name>``, NULL for
+    missing, empty or null-token cells) and whether the sheet has the column (``_p_<name>``).
+    Kept as its own projection so every cell is looked up once per row."""
+    names = [n for n, _ in config.RELEASE_COLUMNS]
+    return ([_cell(n).alias("_c_" + n) for n in names]
+            + [_present(n).alias("_p_" + n) for n in names])
+
+
 def release_columns(raw_ids: bool = False) -> list[Column]:
-    """The canonical typed columns read from a row joined to its layout.
+    """Second step: the canonical typed columns from the ``raw_release_cells`` columns.
 
     Absent ``publication_date`` copies ``inspection_date``; absent scored grades are 9, absent
     safeguarding ``'9'``, absent at-time identifiers NULL; a present column keeps its NULLs.
@@ -225,7 +249,7 @@ def release_columns(raw_ids: bool = False) -> list[Column]:
     types = dict(config.RELEASE_COLUMNS)
     out: dict[str, Column] = {}
     for name, dtype in config.RELEASE_COLUMNS:
-        cell = _cell(name)
+        cell = F.col("_c_" + name)
         if dtype in ("int", "bigint"):
             val = cell.try_cast(dtype)
         elif dtype == "date":
@@ -234,15 +258,15 @@ def release_columns(raw_ids: bool = False) -> list[Column]:
             val = cell
         out[name] = val
     hist_id = F.concat(F.lit(config.INSPECTION_ID_PREFIX),
-                       F.coalesce(_cell("inspection_id").try_cast("bigint").cast("string"),
+                       F.coalesce(F.col("_c_inspection_id").try_cast("bigint").cast("string"),
                                   F.lit(config.MISSING_NUMBER_TEXT)))
     if not raw_ids:
         out["inspection_id"] = F.when(F.col("_hist"), hist_id).otherwise(out["inspection_id"])
-    out["publication_date"] = F.when(_present("publication_date"), out["publication_date"]) \
+    out["publication_date"] = F.when(F.col("_p_publication_date"), out["publication_date"]) \
         .otherwise(out["inspection_date"])
     for g in config.SCORED_GRADES:
-        out[g] = F.when(_present(g), out[g]).otherwise(F.lit(config.NOT_APPLICABLE_GRADE))
-    out["is_safeguarding_effective"] = F.when(_present("is_safeguarding_effective"),
+        out[g] = F.when(F.col("_p_" + g), out[g]).otherwise(F.lit(config.NOT_APPLICABLE_GRADE))
+    out["is_safeguarding_effective"] = F.when(F.col("_p_is_safeguarding_effective"),
                                               out["is_safeguarding_effective"]) \
         .otherwise(F.lit(config.NOT_APPLICABLE_TEXT))
     return [out[n].cast(types[n]).alias(n) for n, _ in config.RELEASE_COLUMNS]

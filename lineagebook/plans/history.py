@@ -11,6 +11,7 @@ from lineagebook.operators import lineage as G
 from lineagebook.operators import links as L
 from lineagebook.plans.inspections import clean_inspections, layouts_for
 from lineagebook.plans.links import successor_edges
+from lineagebook.session import cut_lineage
 from lineagebook.sources.tables import ORD, Tables
 
 
@@ -20,7 +21,7 @@ class HistoryInputs:
     def __init__(self, spark: SparkSession, root: str, files: DataFrame | None = None):
         t = Tables(spark, root)
         self.register = L.conform_register(t.school_register())
-        self.clean = clean_inspections(layouts_for(spark, root, files))
+        self.clean = cut_lineage(clean_inspections(layouts_for(spark, root, files)))
         self._links = t.school_links()
         self._raw_register = t.school_register()
         self._closure: DataFrame | None = None
@@ -33,19 +34,19 @@ class HistoryInputs:
 
 
 def attributed_rows(inp: HistoryInputs) -> DataFrame:
-    return A.attach_origin(inp.clean, inp.register)
+    return cut_lineage(A.attach_origin(inp.clean, inp.register))
 
 
 def history_from(clean: DataFrame, closure: DataFrame, register: DataFrame) -> DataFrame:
     """Ordered history from clean inspections (with ``_ord``), closure pairs and the register."""
-    attributed = A.attach_origin(clean, register)
+    attributed = cut_lineage(A.attach_origin(clean, register))
     origins = A.origin_rows(attributed)
     inherited = A.propagate_to_successors(origins, closure)
     calculated = origins.select("urn", "inspection_id", "overall_effectiveness").unionByName(
         inherited.select("urn", "inspection_id", "overall_effectiveness"))
     leftovers = A.recover_leftovers(attributed, calculated)
     assembled = A.assemble_history(origins, inherited, leftovers)
-    with_status = A.attach_status(assembled, register)
+    with_status = cut_lineage(A.attach_status(assembled, register))
     return A.history_order(with_status)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,13 +30,19 @@ def build_session(master: str | None = None, app_name: str = "lineagebook",
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names, if any."""
-    d = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder the session names (``spark.checkpoint.dir``).
+
+    Only a local-mode session without one gets a fresh private folder, since there every
+    executor shares the one machine's disk; a cluster session must name a shared folder."""
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
     if d:
         return d
     d = spark.conf.get("spark.checkpoint.dir", None)
+    if not d and sc.master.startswith("local"):
+        d = tempfile.mkdtemp(prefix="lineagebook-checkpoints-")
     if d:
-        spark.sparkContext.setCheckpointDir(d)
+        sc.setCheckpointDir(d)
     return d
 
 
