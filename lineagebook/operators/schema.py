@@ -24,6 +24,7 @@ from lineagebook.session import cut_lineage
 BROADCAST_MAX_SHEETS = 50_000
 
 SHEET_KEY = ("file_id", "sheet_name")
+RELEASE_NAMES = [n for n, _ in config.RELEASE_COLUMNS]
 
 
 class UnmappedColumnError(ValueError):
@@ -183,8 +184,9 @@ class ReleaseLayouts:
                 .where(F.col("canonical").isNotNull()))
 
     def layouts(self, monthly: bool = True, historical: bool = True) -> DataFrame:
-        """One row per data sheet: ``_layout`` (canonical name -> 1-based position; the first
-        position wins if two headers map to one name), ``_hist``, and the sheet's input order
+        """One row per data sheet: ``_layout``, the 1-based cell position of each canonical column
+        in :data:`RELEASE_NAMES` order (NULL when the sheet lacks it; the first position wins if
+        two headers map to one name), ``_hist``, and the sheet's input order
         keys ``_file_name`` and ``_sheet_pos``. Materialised once per selection."""
         if monthly and historical and self._layouts is not None:
             return self._layouts
@@ -197,8 +199,10 @@ class ReleaseLayouts:
         for p in parts[1:]:
             pos = pos.unionByName(p)
         first = pos.groupBy(*SHEET_KEY, "_hist", "canonical").agg(F.min("column_position").alias("p"))
-        per_sheet = first.groupBy(*SHEET_KEY, "_hist").agg(
-            F.map_from_entries(F.collect_list(F.struct("canonical", "p"))).alias("_layout"))
+        by_name = first.groupBy(*SHEET_KEY, "_hist").agg(
+            F.map_from_entries(F.collect_list(F.struct("canonical", "p"))).alias("_names"))
+        per_sheet = by_name.select(*SHEET_KEY, "_hist", F.array(*[
+            F.try_element_at(F.col("_names"), F.lit(n)) for n in RELEASE_NAMES]).alias("_layout"))
         sheets = self.manifest.select(
             "file_id", F.col("file_name").alias("_file_name"), F.col("sheet_names").alias("_sheet_names"))
         out = cut_lineage(per_sheet.join(sheets, "file_id").select(
@@ -219,15 +223,18 @@ class ReleaseLayouts:
         return rows.join(layouts, list(SHEET_KEY))
 
 
+def _position(name: str) -> Column:
+    return F.col("_layout").getItem(RELEASE_NAMES.index(name))
+
+
 def _cell(name: str) -> Column:
-    pos = F.try_element_at(F.col("_layout"), F.lit(name))
-    raw = F.try_element_at(F.col("cells"), pos)
+    raw = F.try_element_at(F.col("cells"), _position(name))
     return F.when(F.col("_hist"), null_if_token(raw)).otherwise(
         null_if_token(raw, config.MONTHLY_NULL_TOKENS))
 
 
 def _present(name: str) -> Column:
-    return F.map_contains_key(F.col("_layout"), F.lit(name))
+    return _position(name).isNotNull()
 
 
 def raw_release_cells() -> list[Column]:

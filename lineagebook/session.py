@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,10 +48,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the session's reliable checkpoint folder so that later stages
-    neither recompute it nor carry its plan; survives the loss of any executor."""
-    if not checkpoint_dir(df.sparkSession):
+    """Write ``df`` once as a Parquet table under the session's shared checkpoint folder and
+    read it back, so later stages neither recompute it nor carry its plan, and a lost executor
+    costs only a re-read. The table is computed in a single job (a reliable RDD checkpoint
+    would compute it twice) and its file sizes give adaptive execution exact statistics."""
+    spark = df.sparkSession
+    base = checkpoint_dir(spark)
+    if not base:
         raise RuntimeError(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder; "
-            "iterative jobs checkpoint there each round")
-    return df.checkpoint(eager=True)
+            "multi-stage jobs write their intermediate tables there")
+    path = f"{base.rstrip('/')}/lineagebook-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
