@@ -119,9 +119,17 @@ def manifest_latest(release_files: DataFrame) -> DataFrame:
 class ReleaseLayouts:
     """Header profile of a set of release files, and the per-sheet layouts derived from it.
 
-    ``files`` restricts ingestion to those file ids (all landed files when None)."""
+    ``files`` restricts ingestion to those file ids (all landed files when None).
 
-    def __init__(self, sheet_rows: DataFrame, release_files: DataFrame, files: DataFrame | None = None):
+    ``keep_rule`` decides names no alias rule covers: ``"all_sheets"`` keeps a name that every
+    monthly data sheet carries (the rule for a full rebuild); ``"known"`` keeps only canonical
+    names, for ingesting files one at a time, when no single file shows what every file holds."""
+
+    def __init__(self, sheet_rows: DataFrame, release_files: DataFrame, files: DataFrame | None = None,
+                 keep_rule: str = "all_sheets"):
+        if keep_rule not in ("all_sheets", "known"):
+            raise ValueError(f"unknown keep rule {keep_rule!r}")
+        self.keep_rule = keep_rule
         self.manifest = manifest_latest(release_files)
         if files is not None:
             self.manifest = self.manifest.join(files.select("file_id").distinct(), "file_id", "left_semi")
@@ -153,7 +161,12 @@ class ReleaseLayouts:
         return self._n_monthly
 
     def resolved(self) -> DataFrame:
-        return resolve_aliases(column_frequency(self.kept()), self.n_monthly_sheets())
+        freq = column_frequency(self.kept())
+        if self.keep_rule == "known":
+            return freq.select("column_name", "n_sheets", F.coalesce(
+                alias_target(F.col("column_name")),
+                F.when(F.col("column_name").isin(*RELEASE_NAMES), F.col("column_name"))).alias("canonical"))
+        return resolve_aliases(freq, self.n_monthly_sheets())
 
     def unmapped(self) -> DataFrame:
         bad = self.resolved().where(F.col("canonical").isNull()).select("column_name")

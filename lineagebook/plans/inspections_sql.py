@@ -260,3 +260,8 @@ SELECT urn, inspection_id, count(DISTINCT overall_effectiveness)::BIGINT AS n_gr
        min(overall_effectiveness)::INT AS min_grade, max(overall_effectiveness)::INT AS max_grade
 FROM ids WHERE overall_effectiveness IS NOT NULL GROUP BY urn, inspection_id
 HAVING count(DISTINCT overall_effectiveness) >= 2"""
+
+CLEAN_MONTHLY_COUNTS_SQL = f"""WITH {CLEAN_CTE}
+SELECT date_trunc('month', publication_date)::DATE AS publication_month, overall_effectiveness,
+       count(*)::BIGINT AS n_inspections
+FROM clean GROUP BY 1, 2"""
