@@ -12,15 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lineagebook.session import cut_lineage
+
 
 def sequence_within(df: DataFrame, keys: list[str], order: list[Column], name: str) -> DataFrame:
     """Add ``name``: 1..n within each group of ``keys`` in ``order``.
 
-    ``order`` must make rows unique within a group so that the numbering is deterministic and
-    recomputes identically after an executor is lost."""
+    The sorted rows with their partition and position are written once to the checkpoint
+    folder before the offsets are derived, so both uses see the same partitioning: a range
+    partitioner recomputed for a second use may draw different boundaries. ``order`` should
+    make rows unique within a group, or ties are numbered in an arbitrary order."""
     key_cols = [F.col(k) for k in keys]
-    sorted_df = df.orderBy(*key_cols, *order).select(
-        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_idx"))
+    sorted_df = cut_lineage(df.orderBy(*key_cols, *order).select(
+        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_idx")))
     span_keys = [f"_sk{i}" for i in range(len(keys))]
     spans = sorted_df.groupBy(*[F.col(k).alias(s) for k, s in zip(keys, span_keys)],
                               F.col("_pid").alias("_spid")).agg(

@@ -1,8 +1,9 @@
 """CSV extracts in, CSV tables out.
 
-Extracts are read with declared schemas (no inference). Every field is read as text with no
-null marker, so a blank field stays an empty string, as the register's blank status must;
-the typing operators then turn blank numbers and dates into NULL themselves.
+Extracts are read with declared schemas (no inference). A CSV field cannot tell a blank text
+from a missing one, so every blank text field is read as an empty string, as the register's
+blank status must be; blank numbers become NULL, and the typing operators turn blank dates
+into NULL themselves.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ _NUMERIC = {"urn": "bigint", "link_urn": "bigint", "reason_establishment_closed_
             "reason_establishment_opened_code": "int", "establishment_status_code": "int",
             "statutory_low_age": "int", "statutory_high_age": "int"}
 
-# A null marker that cannot occur in the extracts, so that no field is read as NULL.
+# A null marker that cannot occur in the extracts, so that no text is taken for it.
 _NO_NULL_MARKER = "\u0000"
 
 
@@ -43,7 +44,8 @@ def read_csv_snapshot(spark: SparkSession, path: str, columns: tuple[str, ...])
           .option("header", True).option("escape", '"')
           .option("nullValue", _NO_NULL_MARKER).option("mode", "FAILFAST")
           .csv(path))
-    typed = [F.col(c).try_cast(_NUMERIC[c]).alias(c) if c in _NUMERIC else F.col(c) for c in columns]
+    typed = [F.col(c).try_cast(_NUMERIC[c]).alias(c) if c in _NUMERIC else F.coalesce(F.col(c), F.lit("")).alias(c)
+             for c in columns]
     # Splits of one file are read in block order; ids increase along each split.
     ordered = df.select(*typed, F.struct(F.col("_metadata.file_path").alias("file"),
                                          F.col("_metadata.file_block_start").alias("block"),
@@ -60,6 +62,8 @@ def read_register_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a table as headered CSV (a folder of part files); NULL is written as empty."""
+    """Write a table as headered CSV (a folder of part files); NULL is written as empty and
+    text keeps its leading and trailing spaces."""
     (df.write.mode("overwrite").option("header", True).option("nullValue", "")
-     .option("escape", '"').csv(path))
+     .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
