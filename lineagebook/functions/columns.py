@@ -30,10 +30,7 @@ def clean_name(c: Column) -> Column:
 
 def null_if_token(c: Column, tokens: tuple[str, ...] = ()) -> Column:
     """NULL for a missing or empty cell, or one that equals one of ``tokens`` exactly."""
-    cond = c.isNull() | (c == "")
-    if tokens:
-        cond = cond | c.isin(*tokens)
-    return F.when(cond, F.lit(None).cast("string")).otherwise(c)
+    return F.when(~c.isin("", *tokens), c)
 
 
 def whole_number(c: Column, dtype: str = "int") -> Column:

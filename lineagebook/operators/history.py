@@ -9,7 +9,7 @@ inspection's or one school's rows to a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineagebook import config
@@ -129,5 +129,20 @@ def history_order(history: DataFrame) -> DataFrame:
     return sequence_within(history, ["urn"], order, "history_order")
 
 
+def tie_order() -> Column:
+    """Among rows of one school with one publication date, the order history_order gives."""
+    return F.struct(F.col("_branch"), F.col("_level"), F.col(ORD))
+
+
+def first_in_history(history: DataFrame) -> DataFrame:
+    """Each school's row numbered 1, without numbering the rest: a grouped ``min_by`` over the
+    same order (latest publication date, NULL last, then the tie order)."""
+    key = F.struct(F.col("publication_date").isNull(), F.datediff(F.lit("9999-12-31").cast("date"),
+                                                                   F.col("publication_date")), tie_order())
+    body = [c for c in history.columns if c != "urn"]
+    best = history.groupBy("urn").agg(F.min_by(F.struct(*body), key).alias("_b"))
+    return best.select("urn", *[F.col("_b." + c).alias(c) for c in body]).withColumn("history_order", F.lit(1))
+
+
 def history_projection(history: DataFrame) -> DataFrame:
     return history.select(*HISTORY_COLUMNS)

@@ -230,6 +230,12 @@ class ReleaseLayouts:
         names = data_sheet_names(monthly, historical)
         rows = self.sheet_rows.where((F.col("row_number") >= config.FIRST_DATA_ROW)
                                      & F.col("sheet_name").isin(*names))
+        # A small landing can arrive as a few large row groups, which cannot be split; spread
+        # its rows so the per-row reading below uses every core. Large inputs already arrive in
+        # many splits and are left as they are.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        if rows.rdd.getNumPartitions() < cores:
+            rows = rows.repartition(cores, "file_id", "sheet_name", "row_number")
         layouts = self.layouts(monthly, historical)
         if self.n_monthly_sheets() <= BROADCAST_MAX_SHEETS:
             layouts = F.broadcast(layouts)
@@ -242,8 +248,9 @@ def _position(name: str) -> Column:
 
 def _cell(name: str) -> Column:
     raw = F.try_element_at(F.col("cells"), _position(name))
-    return F.when(F.col("_hist"), null_if_token(raw)).otherwise(
-        null_if_token(raw, config.MONTHLY_NULL_TOKENS))
+    # Empty cells are NULL everywhere; the null tokens only in monthly sheets.
+    is_token = F.when(F.col("_hist"), raw == "").otherwise(raw.isin("", *config.MONTHLY_NULL_TOKENS))
+    return F.when(~is_token, raw)
 
 
 def _present(name: str) -> Column:

@@ -39,6 +39,12 @@ def attributed_rows(inp: HistoryInputs) -> DataFrame:
 
 def history_from(clean: DataFrame, closure: DataFrame, register: DataFrame) -> DataFrame:
     """Ordered history from clean inspections (with ``_ord``), closure pairs and the register."""
+    return A.history_order(unnumbered_history(clean, closure, register))
+
+
+def unnumbered_history(clean: DataFrame, closure: DataFrame, register: DataFrame) -> DataFrame:
+    """History rows with their ordering columns (``_branch``, ``_level``, ``_ord``) but no
+    ``history_order`` yet, materialised once."""
     attributed = cut_lineage(A.attach_origin(clean, register))
     origins = A.origin_rows(attributed)
     inherited = A.propagate_to_successors(origins, closure)
@@ -46,8 +52,7 @@ def history_from(clean: DataFrame, closure: DataFrame, register: DataFrame) -> D
         inherited.select("urn", "inspection_id", "overall_effectiveness"))
     leftovers = A.recover_leftovers(attributed, calculated)
     assembled = A.assemble_history(origins, inherited, leftovers)
-    with_status = cut_lineage(A.attach_status(assembled, register))
-    return A.history_order(with_status)
+    return cut_lineage(A.attach_status(assembled, register))
 
 
 def history_table(inp: HistoryInputs) -> DataFrame:
@@ -60,8 +65,9 @@ def build_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_inspection_per_school(spark: SparkSession, root: str) -> DataFrame:
-    """Each school's latest inspection, counting those of its predecessors."""
-    return build_history(spark, root).where(F.col("history_order") == 1)
+    """Each school's latest inspection, counting those of its predecessors (its history row 1)."""
+    inp = HistoryInputs(spark, root)
+    return A.history_projection(A.first_in_history(unnumbered_history(inp.clean, inp.closure, inp.register)))
 
 
 def rank_origin_candidates(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,8 @@ from lineagebook.functions.columns import day_first_date, release_date
 from lineagebook.operators import links as L
 from lineagebook.operators.cleaning import prefixed
 from lineagebook.operators.schema import raw_release_cells, release_order
-from lineagebook.plans.history import HistoryInputs, history_table
+from lineagebook.operators.history import first_in_history, tie_order
+from lineagebook.plans.history import HistoryInputs, history_table, unnumbered_history
 from lineagebook.plans.inspections import clean_inspections, layouts_for, release_rows
 from lineagebook.sources.tables import Tables
 
@@ -130,6 +131,11 @@ def _history(spark: SparkSession, root: str) -> DataFrame:
     return history_table(HistoryInputs(spark, root))
 
 
+def _unnumbered(spark: SparkSession, root: str) -> DataFrame:
+    inp = HistoryInputs(spark, root)
+    return unnumbered_history(inp.clean, inp.closure, inp.register)
+
+
 def history_key_violations(spark: SparkSession, root: str) -> DataFrame:
     """Schools with more than one history row for one publication date (NULL dates one group)."""
     return (_history(spark, root).groupBy("urn", "publication_date").agg(F.count("*").alias("n_rows"))
@@ -138,7 +144,7 @@ def history_key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def inherited_rating_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of schools whose latest rating is their own, a predecessor's, or unattributed."""
-    latest = _history(spark, root).where(F.col("history_order") == 1)
+    latest = first_in_history(_unnumbered(spark, root))
     source = (F.when(F.col("inspection_urn").isNull(), "unattributed")
               .when(F.col("inspection_urn") == F.col("urn"), "own").otherwise("inherited"))
     counts = latest.groupBy(source.alias("source")).agg(F.count("*").alias("n_schools"))
@@ -151,21 +157,22 @@ def schools_never_inspected(spark: SparkSession, root: str) -> DataFrame:
     reg = Tables(spark, root).school_register()
     open_schools = reg.where(F.col("establishment_status_name") == config.STATUS_OPEN).select(
         "urn", "establishment_name", day_first_date(F.col("open_date")).alias("open_date"))
-    seen = _history(spark, root).select("urn").distinct()
+    seen = _unnumbered(spark, root).select("urn").distinct()
     return open_schools.join(seen, "urn", "left_anti")
 
 
 def _in_force_rows(history: DataFrame) -> DataFrame:
-    """One row per (school, publication date): the lowest history_order among its rows."""
+    """One row per (school, publication date): the one history_order puts first, found by a
+    grouped ``min_by`` over the tie order rather than by numbering every row."""
     dated = history.where(F.col("publication_date").isNotNull())
     return dated.groupBy("urn", "publication_date").agg(
         F.min_by(F.struct("inspection_id", "inspection_urn", "overall_effectiveness"),
-                 "history_order").alias("_r"))
+                 tie_order()).alias("_r"))
 
 
 def rating_as_of(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Each school's rating in force on ``as_of``: its latest history row published on or before."""
-    rows = _in_force_rows(_history(spark, root)).where(F.col("publication_date") <= F.lit(as_of))
+    rows = _in_force_rows(_unnumbered(spark, root)).where(F.col("publication_date") <= F.lit(as_of))
     best = rows.groupBy("urn").agg(F.max_by(F.struct("publication_date", "_r"), "publication_date").alias("_b"))
     return best.select("urn", F.lit(as_of).alias("as_of_date"), F.col("_b._r.inspection_id").alias("inspection_id"),
                        F.col("_b._r.inspection_urn").alias("inspection_urn"),
@@ -184,7 +191,7 @@ def monthly_grade_snapshot(spark: SparkSession, root: str, first_month: dt.date
     Each (school, publication date) row is in force from its date until the school's next
     publication date; it is expanded only over the month ends inside that interval, so the work
     is proportional to the result rather than to schools x months x rows."""
-    rows = _in_force_rows(_history(spark, root))
+    rows = _in_force_rows(_unnumbered(spark, root))
     w = Window.partitionBy("urn").orderBy("publication_date")
     rows = rows.select("urn", "publication_date", F.col("_r.overall_effectiveness").alias("overall_effectiveness"),
                        F.lead("publication_date").over(w).alias("_next"))

@@ -8,10 +8,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+JIT_OPTIONS = "-XX:-DontCompileHugeMethods"
+
+
 def build_session(master: str | None = None, app_name: str = "lineagebook",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs rely on: AQE (skew splitting, partition
-    coalescing), UTC time, and no web UI. On a cluster leave ``master`` unset."""
+    coalescing), UTC time, and no web UI. On a cluster leave ``master`` unset.
+
+    Reading two dozen drifting columns per row compiles to large generated methods; the JVM
+    flag lets the JIT compile them instead of interpreting them (about 2.5x faster here)."""
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
@@ -24,7 +30,10 @@ def build_session(master: str | None = None, app_name: str = "lineagebook",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    conf.update(extra or {})
+    extra = dict(extra or {})
+    for key in ("spark.driver.extraJavaOptions", "spark.executor.extraJavaOptions"):
+        conf[key] = " ".join(x for x in (extra.pop(key, ""), JIT_OPTIONS) if x)
+    conf.update(extra)
     for k, v in conf.items():
         b = b.config(k, v)
     return b.getOrCreate()
