@@ -32,8 +32,8 @@ EXCLUDED_NAME_PARTS = ("previous", "short", "section_8")
 # Exact clean column names that are descriptive or obsolete and never ingested.
 EXCLUDED_NAMES = (
     "web_link", "school_name",
-    "ofsted_phase", "type_of_education", "admissions_policy",
-    "sixth_form", "faith_denomination", "ofsted_region", "region",
+    "type_of_education", "admissions_policy",
+    "sixth_form", "faith_denomination", "region",
     "local_authority", "parliamentary_constituency", "postcode",
     "the_income_deprivation_affecting_children_index_idaci_quintile",
     "the_quntile_for_income_deprivation_affecting_children_index_idaci",

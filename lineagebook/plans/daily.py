@@ -1,9 +1,10 @@
 """The daily job: from the index pages to the three published tables and the release label.
 
 Every run recomputes everything from the landed inputs, so a rerun on the same input writes
-the same tables. The written tables are CSV folders ``history``, ``predecessors`` and
-``current_urn`` under the output folder; a new label is appended to ``published_labels``
-(Parquet) there.
+the same tables. The published tables are CSV folders ``history``, ``predecessors`` and
+``current_urn`` under the output folder. Beside them, as Parquet: ``clean_inspections`` with
+``quarantine`` (rows set aside, with reasons), ``successor_edges`` with ``link_rule_audit``, and
+``published_labels``, to which a new label is appended.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from lineagebook import config
 from lineagebook.operators import history as A
 from lineagebook.operators import lineage as G
 from lineagebook.plans.history import history_from
-from lineagebook.plans.inspections import clean_inspections, layouts_for
-from lineagebook.plans.links import successor_edges
+from lineagebook.plans.inspections import CLEAN_COLUMNS, clean_inspections, layouts_for
+from lineagebook.plans.links import rule_audit, successor_edges
+from lineagebook.plans.reports import quarantined_rows
 from lineagebook.plans.releases import label_is_new, release_label_of
 from lineagebook.operators.links import conform_register
 from lineagebook.session import checkpoint_dir, cut_lineage
@@ -41,9 +43,15 @@ def run_daily(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     Returns one row: the release label and whether it is new."""
     t = Tables(spark, root)
     files = cut_lineage(files_to_ingest(t.index_pages(), t.release_files()))
-    clean = cut_lineage(clean_inspections(layouts_for(spark, root, files)))
+    layouts = layouts_for(spark, root, files)
+    clean = cut_lineage(clean_inspections(layouts))
+    clean.select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/clean_inspections")
+    quarantined_rows(layouts).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     register = conform_register(t.school_register())
-    closure = G.predecessor_closure(successor_edges(t.school_links(), t.school_register()))
+    edges = cut_lineage(successor_edges(t.school_links(), t.school_register()))
+    edges.write.mode("overwrite").parquet(f"{out_dir}/successor_edges")
+    rule_audit(t.school_links(), t.school_register()).write.mode("overwrite").parquet(f"{out_dir}/link_rule_audit")
+    closure = G.predecessor_closure(edges)
     history = A.history_projection(history_from(clean, closure, register))
     write_csv(history, f"{out_dir}/history")
     write_csv(closure.select("URN", "LinkURN", "Level"), f"{out_dir}/predecessors")

@@ -1,8 +1,9 @@
 """Reference SQL (DuckDB dialect) for the attribution and history jobs.
 
-Stated in the original job's shape: the average rank of each school's close date within the
-inspection, a self-join on ``rank = 1`` for the origin, a left join of the closure for
-successors, a left join and NULL test for leftovers, a union, and ``row_number()`` per school.
+Stated step by step, independently of the Spark plans: the average rank of each school's close
+date within the inspection, a self-join on ``rank = 1`` for the origin, a join of the closure
+for successors, a left join and NULL test for leftovers, a union, and ``row_number()`` per
+school.
 """
 
 from __future__ import annotations

@@ -128,14 +128,17 @@ def build_successor_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def link_rule_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Rows left after each successor-link stage, in the order the stages apply.
-
-    Every stage count is one aggregate over its own plan; the counts are unioned lazily so the
-    whole audit is one job whose stages share the reconciled links."""
+    """Rows left after each successor-link stage, in the order the stages apply."""
     t = _tables(spark, root)
-    typed = L.conform_links(t.school_links())
+    return rule_audit(t.school_links(), t.school_register())
+
+
+def rule_audit(links: DataFrame, register: DataFrame) -> DataFrame:
+    """Counts after each stage. Every stage count is one aggregate over its own plan; the
+    counts are unioned lazily so the whole audit is one job."""
+    typed = L.conform_links(links)
     reconciled = L.reconcile_links(typed)
-    stage = L.enrich_links(reconciled, L.conform_register(t.school_register()))
+    stage = L.enrich_links(reconciled, L.conform_register(register))
     counts = [typed.agg(F.count("*").alias("n")).select(F.lit(0).alias("step_order"),
                                                          F.lit("conform_links").alias("stage"), "n")]
     counts.append(stage.agg(F.count("*").alias("n")).select(

@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) for the successor-link and lineage jobs.
 
-Written independently of the Spark plans, in the shape of the original step-by-step job: a
-full join of the two link directions, left joins to the register, one filter per rule, and a
-hop-by-hop recursive closure. Each constant is one SELECT over the landed tables registered as
+Written independently of the Spark plans, step by step: a full join of the two link
+directions, left joins to the register, one filter per rule, and a hop-by-hop recursive
+closure. Each constant is one SELECT over the landed tables registered as
 views under their own names. Stored row order of ``school_links`` is taken as the scan order.
 """
 

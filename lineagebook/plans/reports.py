@@ -99,7 +99,11 @@ def republished_grade_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
     """Release data rows with an unusable key or typed cell, with sorted reasons."""
-    lay = layouts_for(spark, root)
+    return quarantined_rows(layouts_for(spark, root))
+
+
+def quarantined_rows(lay) -> DataFrame:
+    """Data rows of the layouts' sheets that have at least one reason to be set aside."""
     raw = lay.data_rows().select("file_id", "sheet_name", "row_number", "_hist",
                                  release_order().alias("_ord"), *raw_release_cells())
 
