@@ -133,6 +133,7 @@ class ReleaseLayouts:
         self.manifest = manifest_latest(release_files)
         if files is not None:
             self.manifest = self.manifest.join(files.select("file_id").distinct(), "file_id", "left_semi")
+        self._scan = sheet_rows
         self.sheet_rows = sheet_rows.join(self.manifest.select("file_id"), "file_id", "left_semi")
         self._n_monthly: int | None = None
         self._headers: DataFrame | None = None
@@ -234,7 +235,7 @@ class ReleaseLayouts:
         # its rows so the per-row reading below uses every core. Large inputs already arrive in
         # many splits and are left as they are.
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        if rows.rdd.getNumPartitions() < cores:
+        if self._scan.rdd.getNumPartitions() < cores:
             rows = rows.repartition(cores, "file_id", "sheet_name", "row_number")
         layouts = self.layouts(monthly, historical)
         if self.n_monthly_sheets() <= BROADCAST_MAX_SHEETS:

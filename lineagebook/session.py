@@ -8,16 +8,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-JIT_OPTIONS = "-XX:-DontCompileHugeMethods"
-
-
 def build_session(master: str | None = None, app_name: str = "lineagebook",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs rely on: AQE (skew splitting, partition
     coalescing), UTC time, and no web UI. On a cluster leave ``master`` unset.
 
-    Reading two dozen drifting columns per row compiles to large generated methods; the JVM
-    flag lets the JIT compile them instead of interpreting them (about 2.5x faster here)."""
+    Reading two dozen drifting columns per row fuses into one very large generated method,
+    which the JVM's JIT does not compile; capping generated methods at the JIT's own 8000-byte
+    limit makes Spark run such a subtree with split, compiled projections instead (about 2.5x
+    faster here) while every other operator keeps whole-stage code generation."""
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
@@ -27,13 +26,11 @@ def build_session(master: str | None = None, app_name: str = "lineagebook",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.sql.codegen.hugeMethodLimit": "8000",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    extra = dict(extra or {})
-    for key in ("spark.driver.extraJavaOptions", "spark.executor.extraJavaOptions"):
-        conf[key] = " ".join(x for x in (extra.pop(key, ""), JIT_OPTIONS) if x)
-    conf.update(extra)
+    conf.update(extra or {})
     for k, v in conf.items():
         b = b.config(k, v)
     return b.getOrCreate()
