@@ -265,3 +265,28 @@ CLEAN_MONTHLY_COUNTS_SQL = f"""WITH {CLEAN_CTE}
 SELECT date_trunc('month', publication_date)::DATE AS publication_month, overall_effectiveness,
        count(*)::BIGINT AS n_inspections
 FROM clean GROUP BY 1, 2"""
+
+_MONTHLY_ROWS = "FROM release_rows WHERE NOT hist"
+
+NORMALISE_DATES_SQL = (f"WITH {RELEASE_ROWS_CTE}\nSELECT file_id, sheet_name, row_number, inspection_date, "
+                       "publication_date FROM release_rows")
+
+FILL_MISSING_FROM_SQL = f"WITH {RELEASE_ROWS_CTE}\nSELECT file_id, sheet_name, row_number, publication_date {_MONTHLY_ROWS}"
+
+FILL_MISSING_DEFAULTS_SQL = (
+    f"WITH {RELEASE_ROWS_CTE}\nSELECT file_id, sheet_name, row_number, "
+    + ", ".join(config.SCORED_GRADES)
+    + ", is_safeguarding_effective, urn_at_time_of_latest_full_inspection, "
+      f"laestab_at_time_of_latest_full_inspection {_MONTHLY_ROWS}")
+
+DROP_MISSING_KEYS_SQL = (f"WITH {RELEASE_ROWS_CTE}\nSELECT file_id, sheet_name, row_number {_MONTHLY_ROWS} "
+                         "AND inspection_id IS NOT NULL")
+
+ENSURE_PREFIX_SQL = (f"WITH {RELEASE_ROWS_CTE}\nSELECT file_id, sheet_name, row_number, "
+                     "CASE WHEN contains(inspection_id, 'ITS') THEN inspection_id ELSE 'ITS' || inspection_id END "
+                     f"AS inspection_id {_MONTHLY_ROWS} AND inspection_id IS NOT NULL")
+
+CANONICALISE_LABELS_SQL = (
+    f"WITH {RELEASE_ROWS_CTE}\nSELECT file_id, sheet_name, row_number, CASE WHEN inspection_type IN ("
+    + ", ".join("'" + s + "'" for s in config.LABELS_MISSING_FULL_STOP)
+    + f") THEN inspection_type || '.' ELSE inspection_type END AS inspection_type {_MONTHLY_ROWS}")

@@ -201,3 +201,25 @@ tagged AS (SELECT m.urn, coalesce(e.chain_end, m.urn) AS chain_end FROM members
 SELECT urn, min(urn) OVER (PARTITION BY chain_end) AS group_urn,
        count(*) OVER (PARTITION BY chain_end)::BIGINT AS group_size
 FROM tagged"""
+
+# Each rule on its own, applied to every reconciled link with its register facts.
+_RULE_PREDICATES = {
+    "filter_link_status": "old_status <> 'Open' AND new_status <> 'Proposed to open'",
+    "drop_amalgamations": "NOT coalesce(old_close > new_open + 365, false)",
+    "drop_link_types": ("NOT (coalesce(regexp_matches(link_type, '(?i)(amal|merg|split)'), false) "
+                        "OR coalesce(regexp_matches(predecessor_link_type, '(?i)(amal|merg|split)'), false))"),
+    "drop_reason_codes": "NOT (coalesce(old_closed_reason = 1, false) OR coalesce(new_opened_reason = 1, false))",
+    "drop_age_range_changes": ("NOT coalesce(old_phase = 'Primary' AND old_high <= 9 AND new_high > 9, false) "
+                               "AND NOT coalesce(new_phase = 'Primary' AND old_low >= 7 AND new_low < 7, false)"),
+    "drop_name_merges": ("NOT ((regexp_matches(coalesce(old_name, ''), '(?i)(infant|first|lower)') "
+                         "<> (regexp_matches(coalesce(old_name, ''), '(?i)(junior|upper)') "
+                         "OR regexp_matches(coalesce(old_name, ''), '(?i)\\bmiddle\\b'))) "
+                         "AND NOT regexp_matches(coalesce(old_name, ''), '(?i)\\bprimary\\b') "
+                         "AND regexp_matches(coalesce(new_name, ''), '(?i)\\bprimary\\b') "
+                         "AND NOT regexp_matches(coalesce(new_name, ''), '(?i)(infant|first|junior)'))"),
+}
+
+SINGLE_RULE_SQL = {
+    name: f"WITH {LINKS_CTE}\nSELECT urn, link_urn, link_type, predecessor_link_type FROM enriched WHERE {pred}"
+    for name, pred in _RULE_PREDICATES.items()
+}
