@@ -86,3 +86,18 @@ def test_sequence_within_matches_row_number_under_skew(spark):
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy(F.col("v").desc(), "id")))
     assert got.select("id", "n").exceptAll(want.select("id", "n")).count() == 0
     assert got.count() == df.count()
+
+
+def test_edges_from_csv_extracts_equal_edges_from_parquet(spark, sf001):
+    from lineagebook.plans.links import successor_edges
+    from lineagebook.sources.csv import read_links_csv
+    t = Tables(spark, sf001)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # One part file each, so stored order survives the round trip.
+    write_csv(t.school_links().drop("_ord").coalesce(1), os.path.join(folder, "links"))
+    write_csv(t.school_register().drop("_ord").coalesce(1), os.path.join(folder, "register"))
+    from_csv = successor_edges(read_links_csv(spark, os.path.join(folder, "links")),
+                               read_register_csv(spark, os.path.join(folder, "register")))
+    from_parquet = successor_edges(t.school_links(), t.school_register())
+    assert sorted(map(tuple, from_csv.collect())) == sorted(map(tuple, from_parquet.collect()))
+    assert t.school_register().where(F.col("establishment_status_name") == "").count() > 0
