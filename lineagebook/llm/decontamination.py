@@ -59,7 +59,7 @@ def item_runs(items: DataFrame) -> DataFrame:
 
 def contained_items(docs: DataFrame, items: DataFrame, per_cent: int = CONTAINED) -> DataFrame:
     """Pairs of a document of ``docs`` (doc_id, text) and an item of ``items`` (item_id, text) that it
-    contains: doc_id, item_id, n_runs, n_found and containment."""
+    contains: doc_id, item_id, n_runs, n_found, containment, and doc, the hash of the document's text."""
     known = cut_lineage(item_runs(items))
     texts = docs.where("text is not null").select("doc_id", "text")
     sketch = known.where("in_sketch").select("hash").distinct()
@@ -74,9 +74,15 @@ def contained_items(docs: DataFrame, items: DataFrame, per_cent: int = CONTAINED
     shared = held_runs.join(known.select("item_id", "item", "n_runs", "run"), "run").distinct()
     found = shared.groupBy("doc_id", "doc", "item_id", "item", "n_runs").agg(F.count("*").alias("n_found")).where(
         F.col("n_found") * 100 >= F.col("n_runs") * per_cent)
-    return found.join(pairs, ["doc", "item_id", "item"], "left_semi").groupBy("doc_id", "item_id").agg(
+    return found.join(pairs, ["doc", "item_id", "item"], "left_semi").groupBy("doc_id", "doc", "item_id").agg(
         F.max(F.struct(F.expr("n_found / n_runs").alias("containment"), "n_found", "n_runs")).alias("best")).select(
-        "doc_id", "item_id", "best.n_runs", "best.n_found", "best.containment")
+        "doc_id", "item_id", "best.n_runs", "best.n_found", "best.containment", "doc")
+
+
+def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``docs`` without the documents that contain one of ``items``, all columns unchanged."""
+    found = contained_items(docs, items).select(F.col("doc_id").alias("_id"), F.col("doc").alias("_doc"))
+    return docs.join(found, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_doc")), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

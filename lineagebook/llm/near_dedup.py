@@ -133,11 +133,11 @@ def described(docs: DataFrame, words_each: int = 2) -> DataFrame:
             for i, mark in zip(has, found):
                 marks[i] = mark.tobytes()
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "n_shingles": sizes, "node": node_keys(flat, bounds),
+                "doc_id": batch.column("doc_id"), "doc": batch.column("doc"), "n_shingles": sizes, "node": node_keys(flat, bounds),
                 "signature": pa.array(marks, pa.binary())})
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, node long, signature binary")
+    return docs.selectExpr("cast(doc_id as long) doc_id", "xxhash64(text) doc", "text").mapInArrow(
+        run, "doc_id long, doc long, n_shingles long, node long, signature binary")
 
 
 def candidate_pairs(nodes: DataFrame) -> DataFrame:
@@ -217,8 +217,8 @@ def merged(labels: DataFrame, step: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words_each: int = 2) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): n_shingles, component_id (the smallest id in its group) and
-    kept (whether that is its own)."""
+    """Per row of ``docs`` (doc_id, text): n_shingles, component_id (the smallest id in its group), kept
+    (whether that is its own), and as keys the group and doc, the hash of its text."""
     rows = cut_lineage(described(docs, words_each))
     nodes = cut_lineage(rows.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")))
@@ -244,12 +244,23 @@ def near_duplicates(docs: DataFrame, words_each: int = 2) -> DataFrame:
 
     group = F.coalesce("parent", "node")
     named = nodes.join(labels, "node", "left").groupBy(group.alias("group")).agg(F.min("doc_id").alias("component_id"))
-    by_node = nodes.join(labels, "node", "left").select("node", group.alias("group")).join(named, "group").select(
-        "node", "component_id")
+    by_node = nodes.join(labels, "node", "left").select("node", group.alias("group")).join(named, "group")
     found = rows.join(by_node, "node", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id"),
-                        component.eqNullSafe(F.col("doc_id")).alias("kept"))
+                        component.eqNullSafe(F.col("doc_id")).alias("kept"), "group", "doc")
+
+
+def one_of_each(docs: DataFrame, words_each: int = 5) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates: the one with the smallest id, then
+    text hash. Of repeated rows one stays; documents without words all stay. Columns are unchanged."""
+    found = near_duplicates(docs, words_each)
+    named = found.where("n_shingles > 0").groupBy("group").agg(F.min(F.struct("doc_id", "doc")).alias("best")).select("best.*")
+    kept = named.unionByName(found.where("n_shingles = 0").select("doc_id", "doc"))
+    kept = kept.select(F.col("doc_id").alias("_id"), F.col("doc").alias("_doc"))
+    rows = docs.withColumns({"_own_id": F.col("doc_id").cast("long"), "_own": F.xxhash64("text")})
+    return rows.join(kept, F.col("_own_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_doc")), "left_semi").dropDuplicates(
+        ["_own_id", "_own"]).select(docs.columns)
 
 
 def link_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
