@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from lineagebook.llm.tokenizing import WordEncoder, batches, vocabulary_path
+from lineagebook.llm.tokenizing import batches, vocabulary_path, word_encoder
 from lineagebook.sources.tables import read_table
 
 WINDOW = 2048
@@ -118,7 +118,7 @@ def packed_pieces(docs: DataFrame, vocabulary: str, end_id: int = 1, window: int
     Needs no shuffle: sequence numbers carry the task's number in their upper bits, as Spark's
     own increasing ids do."""
     def place(stream):
-        encoder, first = WordEncoder(vocabulary), TaskContext.get().partitionId() << 33
+        encoder, first = word_encoder(vocabulary), TaskContext.get().partitionId() << 33
         for batch in batches(stream):
             flat, bounds = encoder.encode(batch.column("text"))
             ids = np.insert(flat, bounds[1:], end_id).astype("<u4")

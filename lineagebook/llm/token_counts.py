@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ class Transducer:
     ``closing[state]`` is what the end of the word adds. Bytes get columns as they occur. At
     ``max_states``, which bounds the memory, the table starts afresh."""
 
-    def __init__(self, path: str, max_states: int = 300_000):
+    def __init__(self, path: str, max_states: int = 250_000):
         from tokenizers import Tokenizer
         with open(path, encoding="utf-8") as f:
             model = json.load(f)["model"]
@@ -210,10 +211,16 @@ class Transducer:
         return added.T.reshape(-1)
 
 
+@lru_cache(maxsize=1)
+def compiled(path: str) -> Transducer:
+    """The worker's transducer for ``path``; states that one task has compiled serve the next."""
+    return Transducer(path)
+
+
 def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 2048) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): UTF-8 bytes, tokens, and whether they exceed ``limit``."""
     def run(stream):
-        transducer = Transducer(vocabulary)
+        transducer = compiled(vocabulary)
         for batch in batches(stream, max_bytes=2 << 20):
             texts = pc.fill_null(batch.column("text"), "")
             tokens = transducer.count(texts.to_pylist())

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lineagebook.llm.tokenizing import WordEncoder, batches, ids_crc32, ranges, vocabulary_path
+from lineagebook.llm.tokenizing import batches, ids_crc32, ranges, vocabulary_path, word_encoder
 from lineagebook.session import cut_lineage
 from lineagebook.sources.tables import read_table
 
@@ -124,7 +124,7 @@ def token_shards(docs: DataFrame, vocabulary: str, end_id: int = 2) -> DataFrame
     A range partition splits the order over tasks; the text's hash as second key splits even one
     id that repeats without end."""
     def encode(stream):
-        encoder, part, shard = WordEncoder(vocabulary), TaskContext.get().partitionId(), 0
+        encoder, part, shard = word_encoder(vocabulary), TaskContext.get().partitionId(), 0
         ids, doc_ids, sizes = [], [], []
 
         def full():

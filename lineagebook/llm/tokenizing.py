@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +51,7 @@ class WordEncoder:
     normalisation beyond lower case; they share the ids of their lower-case letters, which the
     library's model encodes directly. All other words go through the whole tokenizer."""
 
-    def __init__(self, path: str, max_words: int = 800_000):
+    def __init__(self, path: str, max_words: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_file(path)
@@ -114,6 +115,13 @@ class WordEncoder:
         return ids, np.concatenate(([0], np.cumsum(lengths)))[bounds]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The worker's encoder for ``path``. Spark reuses its Python workers, so the words that one task
+    has learned serve the next."""
+    return WordEncoder(path)
+
+
 def batches(stream, column: str = "text", max_bytes: int = 8 << 20):
     """Record batches cut into slices of about ``max_bytes`` of text, so that memory per step is
     bounded by that size or the longest single text."""
