@@ -26,6 +26,7 @@ WINDOW = 64
 HIDDEN = 8
 LANES = 1024  # windows read side by side; a step's arrays then stay in the processor's cache
 WINDOWS_PER_LANGUAGE = 2000
+SHARES = 4
 HAS_LETTER = re.compile(r"[^\W\d_]").search
 UNKNOWN = "und"
 
@@ -150,8 +151,9 @@ def train(docs: DataFrame, per_language: int = WINDOWS_PER_LANGUAGE) -> ByteNetw
     place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
     windows = docs.where("lang is not null and text rlike '\\\\p{L}'").select(
         "lang", F.xxhash64("text", F.lit(1)).alias("order"), F.substring("text", place, F.lit(WINDOW)).alias("window"))
-    first = Window.partitionBy("lang").orderBy("order", "window")
-    rows = (windows.withColumn("n", F.row_number().over(first)).where(F.col("n") <= per_language)
+    # A few hashed shares per language keep each limit small enough for Spark to apply before its shuffle.
+    first = Window.partitionBy("lang", F.pmod("order", F.lit(SHARES))).orderBy("order", "window")
+    rows = (windows.withColumn("n", F.row_number().over(first)).where(F.col("n") <= per_language // SHARES)
             .orderBy("lang", "order", "window").collect())
     languages = sorted({r["lang"] for r in rows})
     network = ByteNetwork(languages)
