@@ -3,14 +3,30 @@ inside whole-stage code generation."""
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lineagebook import config
 
-# Latin letters with diacritics and the ASCII letter each is read as.
-_ACCENTED = "ÀÁÂÃÄÅàáâãäåÇçÈÉÊËèéêëÌÍÎÏìíîïÑñÒÓÔÕÖØòóôõöøÙÚÛÜùúûüÝýÿ"
-_ASCII = "AAAAAAaaaaaaCcEEEEeeeeIIIIiiiiNnOOOOOOooooooUUUUuuuuYyy"
+# Latin letters that are read as two, and those that are one letter but don't decompose into it.
+_PAIRS = {"Æ": "AE", "æ": "ae", "Œ": "OE", "œ": "oe", "Ĳ": "IJ", "ĳ": "ij", "ß": "ss", "ẞ": "SS", "Þ": "TH", "þ": "th"}
+_SINGLE = {"Ø": "O", "ø": "o", "Đ": "D", "đ": "d", "Ð": "D", "ð": "d", "Ł": "L", "ł": "l", "Ħ": "H", "ħ": "h",
+           "Ŧ": "T", "ŧ": "t", "ı": "i", "ſ": "s", "Ŋ": "N", "ŋ": "n"}
+
+
+def _ascii_letters() -> dict[str, str]:
+    """Every accented Latin letter and the ASCII letter it is read as, from its decomposition."""
+    found = dict(_SINGLE)
+    for code in (*range(0xC0, 0x250), *range(0x1E00, 0x1F00)):
+        base = unicodedata.normalize("NFD", chr(code))[0]
+        if base != chr(code) and base.isascii():
+            found[chr(code)] = base
+    return found
+
+
+_LETTERS = _ascii_letters()
 
 
 def clean_name(c: Column) -> Column:
@@ -18,8 +34,10 @@ def clean_name(c: Column) -> Column:
     collapse every run of other characters to one ``_``, trim ``_``, prefix ``x`` before a
     leading digit. An empty or null header becomes ``x``. Repeats within one header row are
     numbered separately (see :func:`lineagebook.operators.schema.clean_names`)."""
-    s = F.translate(F.coalesce(c, F.lit("")), _ACCENTED, _ASCII)
-    s = F.regexp_replace(s, "ß", "ss")
+    s = F.regexp_replace(F.coalesce(c, F.lit("")), r"\p{M}", "")
+    s = F.translate(s, "".join(_LETTERS), "".join(_LETTERS.values()))
+    for letter, pair in _PAIRS.items():
+        s = F.replace(s, F.lit(letter), F.lit(pair))
     s = F.regexp_replace(s, "([a-z])([A-Z])", "$1_$2")
     s = F.lower(s)
     s = F.regexp_replace(s, "[^a-z0-9]+", "_")

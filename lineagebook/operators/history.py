@@ -124,9 +124,12 @@ def attach_status(history: DataFrame, register: DataFrame) -> DataFrame:
 
 def history_order(history: DataFrame) -> DataFrame:
     """Number each school's rows 1..n: publication date descending with NULL last, then
-    origins, inherited rows (lower level first), leftovers, each in input order."""
+    origins, inherited rows (lower level first), leftovers, each in input order.
+
+    Clean inspections have one row per school and date, so no school's history is long and one
+    window per school needs a single shuffle."""
     order = [F.col("publication_date").desc_nulls_last(), F.col("_branch"), F.col("_level"), F.col(ORD)]
-    return sequence_within(history, ["urn"], order, "history_order")
+    return history.withColumn("history_order", F.row_number().over(Window.partitionBy("urn").orderBy(*order)))
 
 
 def tie_order() -> Column:

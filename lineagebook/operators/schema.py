@@ -19,10 +19,6 @@ from lineagebook import config
 from lineagebook.functions.columns import clean_name, null_if_token, release_date
 from lineagebook.session import cut_lineage
 
-# Largest number of sheets whose layouts are broadcast to the data-row scan; beyond it the
-# layouts are joined by a shuffle on (file_id, sheet_name).
-BROADCAST_MAX_SHEETS = 50_000
-
 SHEET_KEY = ("file_id", "sheet_name")
 RELEASE_NAMES = [n for n, _ in config.RELEASE_COLUMNS]
 
@@ -69,16 +65,17 @@ def column_inventory(sheet_rows: DataFrame) -> DataFrame:
     return cleaned.select("file_id", "sheet_name", "column_position", "column_name")
 
 
-def is_excluded(name: Column) -> Column:
+def is_excluded(name: Column, also: tuple[str, ...] = ()) -> Column:
     part = F.lit(False)
     for p in config.EXCLUDED_NAME_PARTS:
         part = part | name.contains(p)
-    return part | name.isin(*config.EXCLUDED_NAMES)
+    return part | name.isin(*config.EXCLUDED_NAMES, *also)
 
 
-def exclude_columns(inventory: DataFrame) -> DataFrame:
-    """Drop descriptive and obsolete columns (by substring or exact name)."""
-    return inventory.where(~is_excluded(F.col("column_name")))
+def exclude_columns(inventory: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Drop descriptive and obsolete columns, by substring or exact name. ``also`` names further
+    clean column names to leave out, for releases that carry columns of their own."""
+    return inventory.where(~is_excluded(F.col("column_name"), also))
 
 
 def column_frequency(kept: DataFrame) -> DataFrame:
@@ -119,22 +116,29 @@ def manifest_latest(release_files: DataFrame) -> DataFrame:
 class ReleaseLayouts:
     """Header profile of a set of release files, and the per-sheet layouts derived from it.
 
-    ``files`` restricts ingestion to those file ids (all landed files when None).
+    ``files`` restricts ingestion to those file ids. Without it every landed sheet row is read,
+    also of files the manifest lacks: those have no file name, which only matters for ties.
+
+    ``also_excluded`` names clean column names to leave out beside the usual ones. ``spread`` deals
+    the data rows to that many partitions first, for landings of a few large row groups.
 
     ``keep_rule`` decides names no alias rule covers: ``"all_sheets"`` keeps a name that every
     monthly data sheet carries (the rule for a full rebuild); ``"known"`` keeps only canonical
     names, for ingesting files one at a time, when no single file shows what every file holds."""
 
     def __init__(self, sheet_rows: DataFrame, release_files: DataFrame, files: DataFrame | None = None,
-                 keep_rule: str = "all_sheets"):
+                 keep_rule: str = "all_sheets", also_excluded: tuple[str, ...] = (), spread: int | None = None):
         if keep_rule not in ("all_sheets", "known"):
             raise ValueError(f"unknown keep rule {keep_rule!r}")
         self.keep_rule = keep_rule
+        self.also_excluded = tuple(also_excluded)
+        self.spread = spread
         self.manifest = manifest_latest(release_files)
+        self.sheet_rows = sheet_rows
         if files is not None:
-            self.manifest = self.manifest.join(files.select("file_id").distinct(), "file_id", "left_semi")
-        self._scan = sheet_rows
-        self.sheet_rows = sheet_rows.join(self.manifest.select("file_id"), "file_id", "left_semi")
+            wanted = files.select("file_id").distinct()
+            self.manifest = self.manifest.join(wanted, "file_id", "left_semi")
+            self.sheet_rows = sheet_rows.join(wanted, "file_id", "left_semi")
         self._n_monthly: int | None = None
         self._headers: DataFrame | None = None
         self._layouts: DataFrame | None = None
@@ -154,7 +158,7 @@ class ReleaseLayouts:
             "file_id", "sheet_name", "column_position", "column_name")
 
     def kept(self) -> DataFrame:
-        return exclude_columns(self.inventory())
+        return exclude_columns(self.inventory(), self.also_excluded)
 
     def n_monthly_sheets(self) -> int:
         if self._n_monthly is None:
@@ -219,7 +223,7 @@ class ReleaseLayouts:
             F.try_element_at(F.col("_names"), F.lit(n)) for n in RELEASE_NAMES]).alias("_layout"))
         sheets = self.manifest.select(
             "file_id", F.col("file_name").alias("_file_name"), F.col("sheet_names").alias("_sheet_names"))
-        out = cut_lineage(per_sheet.join(sheets, "file_id").select(
+        out = cut_lineage(per_sheet.join(sheets, "file_id", "left").select(
             *SHEET_KEY, "_hist", "_layout", "_file_name",
             F.array_position(F.col("_sheet_names"), F.col("sheet_name")).cast("int").alias("_sheet_pos")))
         if monthly and historical:
@@ -231,16 +235,10 @@ class ReleaseLayouts:
         names = data_sheet_names(monthly, historical)
         rows = self.sheet_rows.where((F.col("row_number") >= config.FIRST_DATA_ROW)
                                      & F.col("sheet_name").isin(*names))
-        # A small landing can arrive as a few large row groups, which cannot be split; spread
-        # its rows so the per-row reading below uses every core. Large inputs already arrive in
-        # many splits and are left as they are.
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        if self._scan.rdd.getNumPartitions() < cores:
-            rows = rows.repartition(cores, "file_id", "sheet_name", "row_number")
-        layouts = self.layouts(monthly, historical)
-        if self.n_monthly_sheets() <= BROADCAST_MAX_SHEETS:
-            layouts = F.broadcast(layouts)
-        return rows.join(layouts, list(SHEET_KEY))
+        if self.spread:
+            rows = rows.repartition(self.spread, "file_id", "sheet_name", "row_number")
+        # The layouts are read back from files, so Spark knows their size and picks the join by it.
+        return rows.join(self.layouts(monthly, historical), list(SHEET_KEY))
 
 
 def _position(name: str) -> Column:

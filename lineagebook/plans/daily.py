@@ -4,7 +4,8 @@ Every run recomputes everything from the landed inputs, so a rerun on the same i
 the same tables. The published tables are CSV folders ``history``, ``predecessors`` and
 ``current_urn`` under the output folder. Beside them, as Parquet: ``clean_inspections`` with
 ``quarantine`` (rows set aside, with reasons), ``successor_edges`` with ``link_rule_audit``, and
-``published_labels``, to which a new label is appended.
+``published_labels``: a label is new if neither the landed labels nor this table has it, and a new
+one is appended here, so the next run knows it.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from lineagebook.operators.links import conform_register
 from lineagebook.session import checkpoint_dir, cut_lineage
 from lineagebook.sources import pages as P
 from lineagebook.sources.csv import write_csv
-from lineagebook.sources.tables import Tables
+from lineagebook.sources.tables import Tables, read_if_written
 
 
 def files_to_ingest(index_pages: DataFrame, release_files: DataFrame) -> DataFrame:
@@ -42,23 +43,32 @@ def run_daily(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Run the whole job on the tables under ``root``, writing the outputs under ``out_dir``.
     Returns one row: the release label and whether it is new."""
     t = Tables(spark, root)
+    labels_path = f"{out_dir}/published_labels"
     files = cut_lineage(files_to_ingest(t.index_pages(), t.release_files()))
     layouts = layouts_for(spark, root, files)
     clean = cut_lineage(clean_inspections(layouts))
-    clean.select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/clean_inspections")
-    quarantined_rows(layouts).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     register = conform_register(t.school_register())
     edges = cut_lineage(successor_edges(t.school_links(), t.school_register()))
-    edges.write.mode("overwrite").parquet(f"{out_dir}/successor_edges")
-    rule_audit(t.school_links(), t.school_register()).write.mode("overwrite").parquet(f"{out_dir}/link_rule_audit")
     closure = G.predecessor_closure(edges)
-    history = A.history_projection(history_from(clean, closure, register))
-    write_csv(history, f"{out_dir}/history")
-    write_csv(closure.select("URN", "LinkURN", "Level"), f"{out_dir}/predecessors")
-    write_csv(G.resolve_current_id(register, closure), f"{out_dir}/current_urn")
-    label = cut_lineage(label_is_new(release_label_of(clean), t.published_labels()))
+    seen = t.published_labels().select("label")
+    if (own := read_if_written(spark, labels_path)) is not None:
+        seen = seen.unionByName(own.select("label"))
+    label = cut_lineage(label_is_new(release_label_of(clean), seen))
+    # Everything is computed before anything is published, so a run that fails (on a cycle of
+    # successors, say) leaves the earlier outputs as they were.
+    tables = {name: cut_lineage(df) for name, df in {
+        "clean_inspections": clean.select(*CLEAN_COLUMNS), "quarantine": quarantined_rows(layouts),
+        "successor_edges": edges, "link_rule_audit": rule_audit(t.school_links(), t.school_register())}.items()}
+    extracts = {name: cut_lineage(df) for name, df in {
+        "history": A.history_projection(history_from(clean, closure, register)),
+        "predecessors": closure.select("URN", "LinkURN", "Level"),
+        "current_urn": G.resolve_current_id(register, closure)}.items()}
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    for name, df in extracts.items():
+        write_csv(df, f"{out_dir}/{name}")
     new = label.where(F.col("is_new")).select("label", F.current_timestamp().alias("published_at"))
-    new.write.mode("append").parquet(f"{out_dir}/published_labels")
+    new.write.mode("append").parquet(labels_path)
     return label
 
 

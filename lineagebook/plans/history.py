@@ -44,7 +44,7 @@ def history_from(clean: DataFrame, closure: DataFrame, register: DataFrame) -> D
 
 def unnumbered_history(clean: DataFrame, closure: DataFrame, register: DataFrame) -> DataFrame:
     """History rows with their ordering columns (``_branch``, ``_level``, ``_ord``) but no
-    ``history_order`` yet, materialised once."""
+    ``history_order`` yet."""
     attributed = cut_lineage(A.attach_origin(clean, register))
     origins = A.origin_rows(attributed)
     inherited = A.propagate_to_successors(origins, closure)
@@ -52,7 +52,7 @@ def unnumbered_history(clean: DataFrame, closure: DataFrame, register: DataFrame
         inherited.select("urn", "inspection_id", "overall_effectiveness"))
     leftovers = A.recover_leftovers(attributed, calculated)
     assembled = A.assemble_history(origins, inherited, leftovers)
-    return cut_lineage(A.attach_status(assembled, register))
+    return A.attach_status(assembled, register)
 
 
 def history_table(inp: HistoryInputs) -> DataFrame:

@@ -1,6 +1,6 @@
 """CSV extracts in, CSV tables out.
 
-Extracts are read with declared schemas (no inference). A CSV field cannot tell a blank text
+Extracts are read by header name as text (no inference). A CSV field cannot tell a blank text
 from a missing one, so every blank text field is read as an empty string, as the register's
 blank status must be; blank numbers become NULL, and the typing operators turn blank dates
 into NULL themselves.
@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from lineagebook.functions.columns import clean_name
 from lineagebook.sources.tables import ORD
 
 LINKS_CSV_COLUMNS = ("urn", "link_urn", "link_name", "link_type", "link_established_date")
@@ -32,23 +32,35 @@ _NUMERIC = {"urn": "bigint", "link_urn": "bigint", "reason_establishment_closed_
 _NO_NULL_MARKER = "\u0000"
 
 
-def text_schema(columns: tuple[str, ...]) -> T.StructType:
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
+def latest_snapshot(spark: SparkSession, pattern: str) -> str:
+    """The path matching ``pattern`` whose name sorts last. Extracts carry their date in the name, year
+    first, so that is the newest one."""
+    path = spark.read.format("binaryFile").load(pattern).agg(F.max("path")).first()[0]
+    if path is None:
+        raise FileNotFoundError(f"no extract matches {pattern}")
+    return path
 
 
 def read_csv_snapshot(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
-    """Read a headered CSV extract with the declared columns, all as text, blanks kept as ''.
+    """Read the declared columns of a headered CSV extract, all as text, blanks kept as ''. Columns are
+    found by their cleaned header names, whatever their order and whatever else the extract holds.
     Numeric columns are then cast (text that is not a number becomes NULL) and ``_ord`` records
     each row's file and position for order-sensitive steps."""
-    df = (spark.read.schema(text_schema(columns))
+    df = (spark.read.option("inferSchema", False)
           .option("header", True).option("escape", '"')
           .option("nullValue", _NO_NULL_MARKER).option("mode", "FAILFAST")
           .csv(path))
+    headers = spark.createDataFrame([(i, h) for i, h in enumerate(df.columns)], "i int, h string")
+    names = [r[0] for r in headers.orderBy("i").select(clean_name(F.col("h"))).collect()]
+    if missing := [c for c in columns if c not in names]:
+        raise ValueError(f"{path} has no column for {', '.join(missing)}")
+    origin = F.col("_metadata")
+    df = df.select(*[F.col(f"`{df.columns[names.index(c)]}`").alias(c) for c in columns],
+                   origin["file_path"].alias("_file"), origin["file_block_start"].alias("_block"))
     typed = [F.col(c).try_cast(_NUMERIC[c]).alias(c) if c in _NUMERIC else F.coalesce(F.col(c), F.lit("")).alias(c)
              for c in columns]
     # Splits of one file are read in block order; ids increase along each split.
-    ordered = df.select(*typed, F.struct(F.col("_metadata.file_path").alias("file"),
-                                         F.col("_metadata.file_block_start").alias("block"),
+    ordered = df.select(*typed, F.struct(F.col("_file").alias("file"), F.col("_block").alias("block"),
                                          F.monotonically_increasing_id().alias("row")).alias(ORD))
     return ordered
 

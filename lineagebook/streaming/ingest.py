@@ -33,7 +33,7 @@ from lineagebook import config
 from lineagebook.functions.columns import month_label
 from lineagebook.plans.releases import label_is_new
 from lineagebook.session import cut_lineage
-from lineagebook.sources.tables import ORD
+from lineagebook.sources.tables import ORD, read_if_written
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()),
@@ -81,19 +81,21 @@ class CleanInspectionStore:
         self.history_inputs = history_inputs  # (closure pairs, conformed register)
 
     # small tables --------------------------------------------------------------------------
-    def _read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
-        try:
-            reader = self.spark.read
-            if schema is not None:
-                reader = reader.schema(schema)
-            return reader.parquet(f"{self.path}/{name}")
-        except Exception as e:  # a table not written yet
-            if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-                return None
-            raise
+    def _committed(self, name: str) -> DataFrame | None:
+        """Rows of a small table that committed batches have written. What a stopped batch left
+        behind is not seen, and its replay writes over it."""
+        rows = read_if_written(self.spark, f"{self.path}/{name}")
+        if rows is None:
+            return None
+        done = read_if_written(self.spark, f"{self.path}/commits", _COMMIT_SCHEMA)
+        return rows.limit(0).drop("batch_id") if done is None else rows.join(
+            done.select("batch_id").distinct(), "batch_id", "left_semi").drop("batch_id")
+
+    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.path}/{name}/batch_id={batch_id}")
 
     def commits(self) -> list:
-        c = self._read("commits", _COMMIT_SCHEMA)
+        c = read_if_written(self.spark, f"{self.path}/commits", _COMMIT_SCHEMA)
         return [] if c is None else sorted(c.collect(), key=lambda r: r["batch_id"])
 
     def _latest(self) -> tuple[DataFrame | None, DataFrame | None]:
@@ -118,8 +120,8 @@ class CleanInspectionStore:
         clean = self.clean_from(state)
         counts = clean.groupBy(F.trunc("publication_date", "month").alias("publication_month"),
                                "overall_effectiveness").agg(F.count("*").alias("n_inspections"))
-        labels = self._read("labels") or empty
-        rejected = self._read("rejected") or self.spark.createDataFrame([], "file_id bigint, file_name string")
+        labels = self._committed("labels") or empty
+        rejected = self._committed("rejected") or self.spark.createDataFrame([], "file_id bigint, file_name string")
         return StoreOutputs(clean, counts, labels, rejected, history)
 
     # one micro-batch -----------------------------------------------------------------------
@@ -130,18 +132,17 @@ class CleanInspectionStore:
             return
         old_state, old_history = self._latest()
         landings = landings.select(*[f.name for f in MANIFEST_SCHEMA.fields])
-        ingested = self._read("files")
+        ingested = self._committed("files")
         new_landings = landings if ingested is None else landings.join(ingested, "file_id", "left_anti")
         manifest = new_landings.select("file_id", "url", "file_name", "area_code", "release_month",
                                        "sheet_names", "landed_at")
-        lay = ReleaseLayouts(self.sheet_rows, manifest, keep_rule="known")
+        lay = ReleaseLayouts(self.sheet_rows, manifest, files=manifest, keep_rule="known")
         bad = lay.unmapped().select("file_id", "file_name").distinct().collect()
         if bad:
-            self.spark.createDataFrame(bad, "file_id bigint, file_name string").write.mode("append") \
-                .parquet(f"{self.path}/rejected")
-            good = manifest.join(self.spark.createDataFrame(bad, "file_id bigint, file_name string")
-                                 .select("file_id"), "file_id", "left_anti")
-            lay = ReleaseLayouts(self.sheet_rows, good, keep_rule="known")
+            rejected = self.spark.createDataFrame(bad, "file_id bigint, file_name string")
+            self._write(rejected, "rejected", batch_id)
+            manifest = manifest.join(rejected.select("file_id"), "file_id", "left_anti")
+            lay = ReleaseLayouts(self.sheet_rows, manifest, files=manifest, keep_rule="known")
         order = Window.orderBy("landed_at", "file_id")
         indexed = landings.select("file_id", "landed_at", F.row_number().over(order).alias("_li"))
         file_li = indexed.groupBy("file_id").agg(F.min("_li").alias("_li"))
@@ -159,12 +160,17 @@ class CleanInspectionStore:
             self._refresh_history(old_state, state, old_history, history_path)
 
         if self.published is not None:
-            self._record_labels(old_state, rows, indexed)
-        new_landings.select("file_id").distinct().write.mode("append").parquet(f"{self.path}/files")
+            self._record_labels(old_state, rows, indexed, batch_id)
+        # A rejected file is not ingested: when it lands again, corrected, it is tried again.
+        self._write(manifest.select("file_id").distinct(), "files", batch_id)
+        self._commit(batch_id, state_path, history_path)
+
+    def _commit(self, batch_id: int, state_path: str, history_path: str | None) -> None:
         self.spark.createDataFrame([(batch_id, state_path, history_path)], _COMMIT_SCHEMA) \
             .write.mode("append").parquet(f"{self.path}/commits")
 
-    def _record_labels(self, old_state: DataFrame | None, rows: DataFrame, indexed: DataFrame) -> None:
+    def _record_labels(self, old_state: DataFrame | None, rows: DataFrame, indexed: DataFrame,
+                       batch_id: int) -> None:
         """Record each release label the data reaches after each landing of the batch.
 
         The label follows the latest inspection date of the clean table, which equals the latest
@@ -193,10 +199,10 @@ class CleanInspectionStore:
         labelled = steps.where(F.col("_max").isNotNull()).select(
             "_j", "landed_at", month_label(F.col("_max")).alias("label"))
         first = labelled.groupBy("label").agg(F.min_by("landed_at", "_j").alias("first_seen_at"))
-        seen = self._read("labels")
+        seen = self._committed("labels")
         fresh = first if seen is None else first.join(seen.select("label"), "label", "left_anti")
-        label_is_new(fresh.select("label"), self.published).join(fresh, "label") \
-            .select("label", "first_seen_at", "is_new").write.mode("append").parquet(f"{self.path}/labels")
+        self._write(label_is_new(fresh.select("label"), self.published).join(fresh, "label")
+                    .select("label", "first_seen_at", "is_new"), "labels", batch_id)
 
     def _refresh_history(self, old_state: DataFrame | None, state: DataFrame,
                          old_history: DataFrame | None, path: str) -> None:
