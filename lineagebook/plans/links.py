@@ -6,12 +6,15 @@ DataFrame; :func:`successor_edges` is the shared plan the lineage jobs build on.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineagebook.operators import lineage as G
 from lineagebook.operators import links as L
-from lineagebook.sources.tables import ORD, Tables
+from lineagebook.session import checkpoint_dir, cut_lineage
+from lineagebook.sources.tables import ORD, Tables, read_ordered
 
 RULE_COLUMNS = list(L.LINK_COLUMNS)
 
@@ -221,3 +224,36 @@ def lineage_groups(spark: SparkSession, root: str) -> DataFrame:
     end_of = members.join(ends, "urn", "left").select("urn", F.coalesce("_end", "urn").alias("chain_end"))
     groups = end_of.groupBy("chain_end").agg(F.min("urn").alias("group_urn"), F.count("*").alias("group_size"))
     return end_of.join(groups, "chain_end").select("urn", "group_urn", F.col("group_size").cast("bigint"))
+
+
+def lineage_members(school_links: DataFrame, school_register: DataFrame) -> DataFrame:
+    """What one links extract says about succession: each edge, ancestor pair and current school."""
+    edges = cut_lineage(successor_edges(school_links, school_register))
+    closure = G.predecessor_closure(edges)
+    current = G.resolve_current_id(L.conform_register(school_register), closure)
+    member = lambda df, item, urn, other, depth: df.select(
+        F.lit(item).alias("item"), F.col(urn).cast("long").alias("urn"), F.col(other).cast("long").alias("other_urn"),
+        depth.cast("int").alias("depth"))
+    return (member(edges, "edge", "urn", "link_urn", F.lit(None)).unionByName(
+        member(closure, "pair", "URN", "LinkURN", F.col("Level"))).unionByName(
+        member(current, "current", "urn", "current_urn", F.col("number_of_links"))))
+
+
+def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Members of only one of two extracts' :func:`lineage_members`, ``removed`` or ``added``."""
+    sides = before.withColumn("side", F.lit(-1)).unionByName(after.withColumn("side", F.lit(1)))
+    only = sides.groupBy("item", "urn", "other_urn", "depth").agg(F.min("side").alias("a"), F.max("side").alias("b")).where("a = b")
+    return only.select("item", "urn", "other_urn", F.when(F.col("a") < 0, "removed").otherwise("added").alias("change"), "depth")
+
+
+def lineage_changes(spark: SparkSession, root: str, refresh_path: str | None = None) -> DataFrame:
+    """What changed in the schools' lineage since the previous links extract. The schools whose
+    histories that touches are written to ``refresh_path``, by default a new folder beside the session's
+    checkpoints, so that only those need refreshing."""
+    t = _tables(spark, root)
+    before = read_ordered(spark, root, "school_links_previous")
+    changes = cut_lineage(changes_between(lineage_members(before, t.school_register()),
+                                          lineage_members(t.school_links(), t.school_register())))
+    path = refresh_path or f"{checkpoint_dir(spark).rstrip('/')}/schools-to-refresh-{uuid.uuid4().hex}"
+    changes.where("item = 'pair'").select("urn").distinct().write.parquet(path)
+    return changes

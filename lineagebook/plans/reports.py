@@ -208,3 +208,13 @@ def monthly_grade_snapshot(spark: SparkSession, root: str, first_month: dt.date
                                        F.lit(1)))
     return spans.groupBy(month_end.alias("month_end"), "overall_effectiveness").agg(
         F.count("*").alias("n_schools"))
+
+
+def rating_validity_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Each school's ratings, own and inherited, with the dates from and to which they were in force, for
+    point-in-time joins. ``valid_to`` is the first day of the next rating, null for the latest; a row
+    without a grade ends the period before it."""
+    rows = _in_force_rows(_unnumbered(spark, root)).where("urn is not null and publication_date is not null")
+    later = Window.partitionBy("urn").orderBy("publication_date")
+    return rows.select("urn", F.col("publication_date").alias("valid_from"), F.lead("publication_date").over(later).alias("valid_to"),
+                       "_r.inspection_id", "_r.inspection_urn", "_r.overall_effectiveness")
