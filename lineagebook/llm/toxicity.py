@@ -31,7 +31,7 @@ from lineagebook.sources.tables import read_table
 MAX_EXAMPLES = 10_000
 NEIGHBOURS = 15
 BLOCK = 64
-LEAST_ASSOCIATION = 60.0  # chi-squared with one degree of freedom
+LEAST_ASSOCIATION = 25.0  # chi-squared with one degree of freedom
 THRESHOLD = 0.3
 WORDS = re.compile(r"[^\W\d_]+").findall
 
