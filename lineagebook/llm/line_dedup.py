@@ -28,27 +28,47 @@ LEAST_WORDS = 5
 NEAR_WORDS = 10
 
 
-def line_words(line: str) -> Column:
-    return F.filter(F.split(line, r"[ \t\r]+"), lambda w: w != "")
+def text_lines(text: str) -> Column:
+    """The lines of ``text`` with single spaces between words and none around them."""
+    uneven = F.col(text).contains("  ") | F.col(text).contains("\t") | F.col(text).contains("\r")
+    even = F.when(uneven, F.regexp_replace(text, r"[ \t\r]+", " ")).otherwise(F.col(text))
+    return F.split(even, "\n")
 
 
-def text_lines(docs: DataFrame) -> DataFrame:
-    """Each line of five words or more of ``docs`` (doc_id, text): its place, words and their hash."""
-    place = F.struct("doc_id", F.xxhash64("text").alias("doc"), F.col("at").alias("line"))
-    lines = docs.where("text is not null").select("doc_id", "text", F.posexplode(F.split("text", "\n")).alias("at", "content"))
-    return lines.select(place.alias("place"), line_words("content").alias("words")).where(
-        F.size("words") >= LEAST_WORDS).withColumn("line", F.xxhash64("words"))
+def indexed_lines(docs: DataFrame) -> DataFrame:
+    """Each line of five words or more of ``docs`` (doc_id, text): its place, hash and half keys.
 
+    Texts are hashed and cut before their lines become rows, so no row carries its whole text."""
+    texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("doc"), text_lines("text").alias("lines"))
+    lines = texts.select("doc_id", "doc", F.posexplode("lines").alias("at", "content")).withColumn("content", F.trim("content"))
+    counted = lines.where("content <> ''").withColumn("n", F.length("content") - F.length(F.replace("content", F.lit(" "))) + 1)
+    return counted.where(F.col("n") >= LEAST_WORDS).select(
+        F.struct("doc_id", "doc", F.col("at").alias("line")).alias("place"), F.xxhash64("content").alias("line"),
+        half_keys("content", "n").alias("halves"))
 
-def half_keys() -> Column:
-    """Hashes of the first and last halves of a line. Lines whose lengths differ by one share one of the
-    two lengths used here, and a changed word leaves one of the halves as it was."""
-    n = F.size("words")
-    halves = F.array_distinct(F.array(F.floor(n / 2), F.floor((n - 1) / 2)))
-    keys = F.transform(halves, lambda h: F.array(
-        F.xxhash64(F.lit(0), F.slice("words", F.lit(1), h.cast("int"))),
-        F.xxhash64(F.lit(1), F.slice("words", (n - h + 1).cast("int"), h.cast("int")))))
-    return F.when(n >= NEAR_WORDS, F.flatten(keys))
+
+def half_keys(content: str, n: str) -> Column:
+    """Hashes of the first and last halves of a line of ``n`` words. Lines whose lengths differ by one share
+    one of the two lengths used here, and a changed word leaves one of the halves as it was."""
+    def of(words: str) -> list[Column]:
+        part = lambda sign: F.expr(f"substring_index({content}, ' ', {sign}cast({words} as int))")
+        return [F.xxhash64(F.lit(0), part("")), F.xxhash64(F.lit(1), part("-"))]
+
+    odd, even = of(f"({n} - 1) / 2"), of(f"{n} / 2")
+    return F.when(F.col(n) < NEAR_WORDS, None).when(F.col(n) % 2 == 1, F.array(*odd)).otherwise(
+        F.array(*even, *of(f"{n} / 2 - 1")))
+
+
+def words_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``wanted`` lines (line, place) of ``docs`` with their words. Only texts that hold one are cut."""
+    per_doc = wanted.groupBy(F.col("place.doc_id").alias("_id"), F.col("place.doc").alias("doc")).agg(
+        F.collect_list(F.struct("place.line", F.col("line").alias("hash"), "place")).alias("wanted"))
+    texts = docs.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("doc"))
+    held = texts.join(per_doc, (texts["doc"] == per_doc["doc"]) & texts["doc_id"].eqNullSafe(F.col("_id")))
+    lines = held.select(text_lines("text").alias("lines"), "wanted").select(
+        F.explode(F.transform("wanted", lambda w: F.struct(w["hash"].alias("line"), w["place"].alias("place"),
+                                                           F.trim(F.get("lines", w["line"])).alias("content")))).alias("w"))
+    return lines.select("w.*").dropDuplicates(["line"]).select("line", "place", F.split("content", " ").alias("words"))
 
 
 def one_edit_apart(a: str, b: str) -> Column:
@@ -103,15 +123,16 @@ def near_lines(lines: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines of ``docs`` (doc_id, text) to remove: doc_id, doc (the text's hash), line (its number from 0),
     and the earlier line's first_doc_id and first_line."""
-    index = cut_lineage(text_lines(docs).select("place", "line", half_keys().alias("halves")))
-    first = cut_lineage(index.groupBy("line").agg(F.min("place").alias("place"), F.first("halves").alias("halves")))
-    halves = first.select("line", F.explode("halves").alias("half"))
+    index = cut_lineage(indexed_lines(docs))
+    first = cut_lineage(index.groupBy("line").agg(
+        F.min("place").alias("place"), F.first("halves").alias("halves"), F.count("*").alias("copies")))
+    halves = first.select("line", "place", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b")
-    similar = cut_lineage(halves.join(shared, "half", "left_semi").select("line").distinct())
-    words = text_lines(docs).select("line", "words").join(similar, "line", "left_semi").dropDuplicates(["line"])
-    near = near_lines(cut_lineage(words.join(first.select("line", "place"), "line")))
-    kept = first.select("line", F.col("place").alias("first_place")).join(near, "line", "left")
-    gone = index.select("place", "line").join(kept, "line").where(
+    similar = halves.join(shared, "half", "left_semi").select("line", "place").distinct()
+    near = near_lines(cut_lineage(words_of(docs, similar)))
+    repeated = first.select("line", F.col("place").alias("first_place"), "copies").join(near, "line", "left").where(
+        "copies > 1 or near_place is not null")
+    gone = index.select("place", "line").join(cut_lineage(repeated), "line").where(
         (F.col("place") != F.col("first_place")) | F.col("near_place").isNotNull())
     source = F.least("first_place", F.coalesce("near_place", "first_place"))
     return gone.withColumn("source", source).select("place.*", F.col("source.doc_id").alias("first_doc_id"),
