@@ -61,14 +61,14 @@ def contained_items(docs: DataFrame, items: DataFrame, per_cent: int = CONTAINED
     """Pairs of a document of ``docs`` (doc_id, text) and an item of ``items`` (item_id, text) that it
     contains: doc_id, item_id, n_runs, n_found, containment, and doc, the hash of the document's text."""
     known = cut_lineage(item_runs(items))
-    texts = docs.where("text is not null").select("doc_id", "text")
+    texts = docs.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("doc"))
     sketch = known.where("in_sketch").select("hash").distinct()
-    hashes = texts.select("doc_id", "text", words("text").alias("w")).select(
-        "doc_id", F.xxhash64("text").alias("doc"), F.explode(runs("w", F.xxhash64)).alias("hash"))
+    hashes = texts.select("doc_id", "doc", words("text").alias("w")).select(
+        "doc_id", "doc", F.explode(runs("w", F.xxhash64)).alias("hash"))
     hits = cut_lineage(hashes.join(sketch, "hash", "left_semi").select("doc_id", "doc", "hash").distinct())
     pairs = hits.join(known.where("in_sketch"), "hash").select("doc", "item_id", "item").distinct()
 
-    held = texts.withColumn("doc", F.xxhash64("text")).join(hits.select("doc").distinct(), "doc", "left_semi")
+    held = texts.join(hits.select("doc").distinct(), "doc", "left_semi")
     held_runs = held.select("doc_id", "doc", words("text").alias("w")).select(
         "doc_id", "doc", F.explode(runs("w", joined_run)).alias("run"))
     shared = held_runs.join(known.select("item_id", "item", "n_runs", "run"), "run").distinct()
