@@ -93,3 +93,16 @@ def test_items_inside_longer_documents(spark, odd_docs, no_docs):
     assert sorted(r.doc_id for r in decontamination.without_items(docs, items).collect()) == [2, 3]
     assert decontamination.without_items(odd_docs, items).count() == odd_docs.count()
     assert decontamination.contained_items(no_docs, items).isEmpty()
+
+
+def test_line_spacing_does_not_matter(spark):
+    words = WORDS[:12]
+    changed = [*words[:11], "other"]
+    docs = spark.createDataFrame([
+        (None, " ".join(words[:5])), (1, "short line\n" + " ".join(words)), (2, "\t" + "  ".join(words) + " \r\n\n \t"),
+        (3, "\t".join(changed) + "\r"), (4, " ".join(words[:5]) + "\r\n" + " ".join(words[1:])), (5, " \r\n"), (6, None)],
+        "doc_id long, text string")
+    found = line_dedup.repeated_lines(docs).collect()
+    assert sorted((r.doc_id, r.line, r.first_doc_id, r.first_line) for r in found if r.first_doc_id) == [
+        (2, 0, 1, 1), (3, 0, 1, 1), (4, 1, 1, 1)]
+    assert [(r.doc_id, r.line) for r in found if r.first_doc_id is None] == [(4, 0)]
