@@ -9,8 +9,9 @@ least the first hashes of a run are candidates: where many nodes are alike, sort
 puts the most similar ones side by side, so dense regions are searched deeper. Orders are range
 partitioned, which splits a group of any size over tasks.
 
-Candidates are confirmed on the full sets. First each node tries its smallest candidate; pairs inside
-the groups found that way can't change them and are not compared again, all other pairs are.
+Candidates are confirmed on the full sets. A first search takes next neighbours in a few orders only,
+which already joins most of a large group of alike nodes. Pairs inside a group can't change it, so the
+full search leaves them out: its candidates are pairs between groups, however large the groups are.
 
 Texts without words link with nothing. Null ids never name a group unless all its ids are null.
 Repeated rows belong to the same group and each get a row. An empty table gives an empty result.
@@ -34,6 +35,7 @@ TREES = 24
 PREFIX = 4      # hashes that candidates share at least
 DEPTH = 8       # hashes that an order is sorted by
 NEIGHBOURS = 6
+FIRST_TREES = 4  # orders of the first search
 SIMILARITY = 80  # per cent
 
 
@@ -140,27 +142,28 @@ def described(docs: DataFrame, words_each: int = 2) -> DataFrame:
         run, "doc_id long, doc long, n_shingles long, node long, signature binary")
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Distinct pairs (a < b) of nodes that are near neighbours in one of the forest's orders."""
+def candidate_pairs(nodes: DataFrame, trees: int = TREES, reach: int = NEIGHBOURS) -> DataFrame:
+    """Distinct pairs (a < b) of ``nodes`` (node, group, signature) of different groups that are at most
+    ``reach`` places apart in one of the forest's first ``trees`` orders."""
     def neighbours(stream):
-        before = np.zeros((0, 5), np.int64)
+        before = np.zeros((0, PREFIX // 2 + 3), np.int64)
         for batch in stream:
             runs = np.frombuffer(b"".join(batch.column("run").to_pylist()), np.int64).reshape(-1, DEPTH // 2)
-            rows = np.concatenate([before, np.column_stack([runs[:, :PREFIX // 2], batch.column("tree").to_numpy(),
-                                                            batch.column("node").to_numpy(), np.ones(len(runs), int)])])
+            rows = np.concatenate([before, np.column_stack([runs[:, :PREFIX // 2], *(
+                batch.column(name).to_numpy() for name in ("tree", "node", "group"))])])
             new, pairs = len(before), []
-            for back in range(1, min(NEIGHBOURS, len(rows) - 1) + 1):
+            for back in range(1, min(reach, len(rows) - 1) + 1):
                 later, earlier = rows[back:], rows[:-back]
-                same = (later[:, :PREFIX // 2 + 1] == earlier[:, :PREFIX // 2 + 1]).all(1)
+                same = (later[:, :PREFIX // 2 + 1] == earlier[:, :PREFIX // 2 + 1]).all(1) & (later[:, -1] != earlier[:, -1])
                 same[:max(new - back, 0)] = False
                 pairs.append(np.column_stack([earlier[same, -2], later[same, -2]]))
-            before = rows[-NEIGHBOURS:]
+            before = rows[-reach:]
             if pairs:
                 found = np.sort(np.concatenate(pairs), axis=1)
                 yield pa.RecordBatch.from_pydict({"a": found[:, 0], "b": found[:, 1]})
 
-    runs = nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
-        "tree", F.expr(f"substring(signature, tree * {PREFIX * 4} + 1, {DEPTH * 4})").alias("run"), "node")
+    runs = nodes.select("node", "group", "signature", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")).select(
+        "tree", F.expr(f"substring(signature, tree * {PREFIX * 4} + 1, {DEPTH * 4})").alias("run"), "node", "group")
     order = ["tree", "run", "node"]
     return runs.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         neighbours, "a long, b long").where("a <> b").distinct()
@@ -216,13 +219,8 @@ def merged(labels: DataFrame, step: DataFrame) -> DataFrame:
                        .unionByName(step.join(labels.select("node"), "node", "left_anti")))
 
 
-def near_duplicates(docs: DataFrame, words_each: int = 2) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): n_shingles, component_id (the smallest id in its group), kept
-    (whether that is its own), and as keys the group and doc, the hash of its text."""
-    rows = cut_lineage(described(docs, words_each))
-    nodes = cut_lineage(rows.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")))
-    pairs = cut_lineage(candidate_pairs(nodes))
+def full_sets(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, words_each: int) -> DataFrame:
+    """The sets (node, hashes) of the nodes in ``pairs``, from the texts of ``docs``."""
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = nodes.join(involved, "node", "left_semi").select(F.col("doc_id").alias("wanted"))
 
@@ -234,15 +232,27 @@ def near_duplicates(docs: DataFrame, words_each: int = 2) -> DataFrame:
                 "hashes": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat.view(np.int64)))})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = cut_lineage(texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi").select("text")
+    return cut_lineage(texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi").select("text")
                        .mapInArrow(run, "node long, hashes array<bigint>").dropDuplicates(["node"]))
-    first = follow(cut_lineage(confirmed(pairs.groupBy("b").agg(F.min("a").alias("a")), sets).select(
-        F.col("b").alias("node"), F.col("a").alias("parent"))))
-    across = cut_lineage(confirmed(relabelled(pairs, first).select("a", "b"), sets))
+
+
+def near_duplicates(docs: DataFrame, words_each: int = 2) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): n_shingles, component_id (the smallest id in its group), kept
+    (whether that is its own), and as keys the group and doc, the hash of its text."""
+    rows = cut_lineage(described(docs, words_each))
+    nodes = cut_lineage(rows.where("n_shingles > 0").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")))
+    group = F.coalesce("parent", "node")
+
+    alone = nodes.withColumn("group", F.col("node"))
+    close = cut_lineage(candidate_pairs(alone, FIRST_TREES, 1))
+    first = linked(cut_lineage(confirmed(close, full_sets(docs, nodes, close, words_each))))
+    grouped = nodes.join(first, "node", "left").withColumn("group", group)
+    pairs = cut_lineage(candidate_pairs(grouped))
+    across = cut_lineage(confirmed(pairs, full_sets(docs, nodes, pairs, words_each)))
     between = relabelled(across, first).select(F.col("ra").alias("a"), F.col("rb").alias("b"))
     labels = merged(first, linked(between))
 
-    group = F.coalesce("parent", "node")
     named = nodes.join(labels, "node", "left").groupBy(group.alias("group")).agg(F.min("doc_id").alias("component_id"))
     by_node = nodes.join(labels, "node", "left").select("node", group.alias("group")).join(named, "group")
     found = rows.join(by_node, "node", "left")
