@@ -8,19 +8,12 @@ rows are gathered whole on one task.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineagebook.sources.tables import ORD
 
 
-def stack_releases(frames: list[DataFrame]) -> DataFrame:
-    """Bag union by column name; columns a frame lacks become NULL."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
 def distinct_rows(df: DataFrame, payload: list[str], order: str = ORD) -> DataFrame:
     """One row per distinct ``payload`` combination (NULL equals NULL), keeping the other
     columns of its first occurrence by ``order``."""

@@ -72,26 +72,40 @@ def predecessor_closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
                       F.col("Level").cast("int").alias("Level"))
 
 
-def keep_min_level(closure: DataFrame) -> DataFrame:
-    """One row per (URN, LinkURN) at its lowest Level (a no-op on a closure that already has
-    each pair once, kept for closures built another way)."""
-    return closure.groupBy("URN", "LinkURN").agg(
-        F.min("Level").alias("Level"), F.min("hops").alias("hops"))
-
-
-def resolve_current_id(register: DataFrame, closure: DataFrame,
+def chain_ends(edges: DataFrame) -> DataFrame:
+    """Every school with a successor (``urn``), the last school of its chain (``end``) and the number of
+    edges between them (``hops``). Raises :class:`CycleError` on a cycle, self-links included.
+
+    Pointer jumping: each round a school takes over what its present end points to, so the distance
+    doubles and no round holds more than one row per school."""
+    ends = cut_lineage(edges.select(F.col("urn").cast("bigint").alias("urn"), F.col("link_urn").cast("bigint").alias("end"),
+                                    F.lit(1).alias("hops")))
+    schools, reach = ends.count(), 1
+    while True:
+        onward = ends.select(F.col("urn").alias("end"), F.col("end").alias("_end"), F.col("hops").alias("_hops"))
+        jumped = cut_lineage(ends.join(onward, "end", "left").select(
+            "urn", F.coalesce("_end", "end").alias("end"), (F.col("hops") + F.coalesce("_hops", F.lit(0))).alias("hops"),
+            F.col("_end").isNotNull().alias("moved")))
+        moving = jumped.where("moved")
+        if moving.isEmpty():
+            return jumped.select("urn", "end", "hops")
+        if reach > schools:  # no chain is that long
+            ids = ", ".join(str(r["urn"]) for r in moving.select("urn").limit(5).collect())
+            raise CycleError(f"successor edges contain a cycle through school(s) {ids}")
+        ends, reach = jumped.drop("moved"), 2 * reach
+
+
+def resolve_current_id(register: DataFrame, ends: DataFrame,
                        status_col: str = "establishment_status",
                        exclude_status: str = "Proposed to open") -> DataFrame:
     """Map each school whose status is not exactly ``exclude_status`` to the last school of
-    its chain, with the number of edges followed; a school with no successor maps to itself
-    with 0. The chain end is the descendant at the most hops."""
-    ends = closure.groupBy(F.col("LinkURN").alias("urn")).agg(
-        F.max_by("URN", "hops").alias("_end"), F.max("hops").alias("_n"))
+    its chain (from :func:`chain_ends`), with the number of edges followed; a school with no
+    successor maps to itself with 0."""
     schools = register.where(~F.col(status_col).eqNullSafe(exclude_status)).select("urn")
     return schools.join(ends, "urn", "left").select(
         "urn",
-        F.coalesce("_end", "urn").alias("current_urn"),
-        F.coalesce(F.col("_n"), F.lit(0)).cast("int").alias("number_of_links"),
+        F.coalesce("end", "urn").alias("current_urn"),
+        F.coalesce("hops", F.lit(0)).cast("int").alias("number_of_links"),
     )
 
 

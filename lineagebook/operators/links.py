@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lineagebook import config
 from lineagebook.functions.columns import contains_any, day_first_date, has_word
+from lineagebook.session import cut_lineage
 from lineagebook.sources.tables import ORD
 
 LINK_COLUMNS = ("urn", "link_urn", "link_type", "predecessor_link_type")
@@ -84,16 +85,25 @@ def distinct_keep_first(df: DataFrame, keys: list[str], order: str = ORD) -> Dat
 def reconcile_links(links: DataFrame) -> DataFrame:
     """Reconcile successor and predecessor statements into one row per (old, new) pair.
 
-    ``Succ`` rows are full-joined to the flipped ``Pred`` rows on the old school only; the new
-    school is the ``Succ`` target, else the ``Pred`` one. Output order is the ``Succ`` rows in
-    input order, each followed by its matches, then unmatched ``Pred`` rows; the first row per
-    pair is kept. ``links`` must carry ``_ord``."""
+    ``Succ`` rows match the flipped ``Pred`` rows on the old school only; the new school is the
+    ``Succ`` target, else the ``Pred`` one. Output order is the ``Succ`` rows in input order, each
+    followed by its matches, then unmatched ``Pred`` rows; the first row per pair is kept.
+    ``links`` must carry ``_ord``.
+
+    A ``Succ`` row that names its target can only keep its first match, and of an old school's rows
+    without one only the first counts. So rows are reduced before they are joined, and a school with
+    many statements of both kinds gives no more rows than it has statements."""
     succ = links.where(F.col("link_type").contains(config.SUCCESSOR_MARK)).select(
         F.col("urn").alias("s_urn"), F.col("link_urn").alias("s_link_urn"),
         F.col("link_type").alias("s_link_type"), F.col(ORD).alias("s_ord"))
     pred = flip_predecessor_links(links).withColumnRenamed(ORD, "p_ord")
-    joined = succ.join(pred, succ["s_urn"] == pred["predecessor_urn"], "full")
-    out = joined.select(
+    named = succ.where(F.col("s_link_urn").isNotNull()).join(
+        distinct_keep_first(pred, ["predecessor_urn"], "p_ord").drop("successor_urn"),
+        F.col("s_urn") == F.col("predecessor_urn"), "left").withColumn("successor_urn", F.lit(None).cast("bigint"))
+    unnamed = distinct_keep_first(succ.where(F.col("s_link_urn").isNull()), ["s_urn"], "s_ord").join(
+        pred, F.col("s_urn") == F.col("predecessor_urn"), "left")
+    unmatched = pred.join(succ, F.col("s_urn") == F.col("predecessor_urn"), "left_anti")
+    out = named.unionByName(unnamed).unionByName(unmatched, allowMissingColumns=True).select(
         F.coalesce("s_urn", "predecessor_urn").alias("urn"),
         F.coalesce("s_link_urn", "successor_urn").alias("link_urn"),
         F.col("s_link_type").alias("link_type"),
@@ -151,7 +161,9 @@ def drop_reason_codes(edges: DataFrame, code: int = config.AMALGAMATION_REASON_C
 
 def _keep_degree_one(edges: DataFrame, key: str) -> DataFrame:
     # Grouped count plus a semi join instead of a window over the key: the count combines
-    # map-side, and the semi join is split by adaptive execution if one key is hot.
+    # map-side, and the semi join is split by adaptive execution if one key is hot. Both read the
+    # links that are left so far, which are written once.
+    edges = cut_lineage(edges)
     single = edges.groupBy(key).count().where(F.col("count") == 1).select(key)
     return edges.join(single, key, "left_semi")
 

@@ -62,7 +62,7 @@ def run_daily(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     extracts = {name: cut_lineage(df) for name, df in {
         "history": A.history_projection(history_from(clean, closure, register)),
         "predecessors": closure.select("URN", "LinkURN", "Level"),
-        "current_urn": G.resolve_current_id(register, closure)}.items()}
+        "current_urn": G.resolve_current_id(register, G.chain_ends(edges))}.items()}
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
     for name, df in extracts.items():

@@ -19,15 +19,12 @@ from lineagebook.sources.tables import ORD, Tables, read_ordered
 RULE_COLUMNS = list(L.LINK_COLUMNS)
 
 
-def successor_edges(links: DataFrame, register: DataFrame, upto: str | None = None,
-                    keep_facts: bool = False) -> DataFrame:
+def successor_edges(links: DataFrame, register: DataFrame, upto: str | None = None) -> DataFrame:
     """Links and register extracts -> successor edges (old ``urn`` -> new ``link_urn``), with
     at most one edge out of and into any school. ``upto`` stops after that rule."""
     reconciled = L.reconcile_links(L.conform_links(links))
     enriched = L.enrich_links(reconciled, L.conform_register(register))
     out = L.apply_edge_rules(enriched, upto)
-    if keep_facts:
-        return out
     if upto is None:
         return out.select("urn", "link_urn")
     return out.select(*RULE_COLUMNS)
@@ -137,11 +134,10 @@ def link_rule_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rule_audit(links: DataFrame, register: DataFrame) -> DataFrame:
-    """Counts after each stage. Every stage count is one aggregate over its own plan; the
-    counts are unioned lazily so the whole audit is one job."""
+    """Rows left after each stage and dropped by it. The links with their schools' facts are written
+    once; every stage counts from there, or from what the last degree rule read."""
     typed = L.conform_links(links)
-    reconciled = L.reconcile_links(typed)
-    stage = L.enrich_links(reconciled, L.conform_register(register))
+    stage = cut_lineage(L.enrich_links(L.reconcile_links(typed), L.conform_register(register)))
     counts = [typed.agg(F.count("*").alias("n")).select(F.lit(0).alias("step_order"),
                                                          F.lit("conform_links").alias("stage"), "n")]
     counts.append(stage.agg(F.count("*").alias("n")).select(
@@ -194,8 +190,7 @@ def build_current_urn(spark: SparkSession, root: str) -> DataFrame:
     """Each registered school (not proposed to open) mapped to the end of its succession chain."""
     t = _tables(spark, root)
     reg = L.conform_register(t.school_register())
-    closure = G.predecessor_closure(successor_edges(t.school_links(), t.school_register()))
-    return G.resolve_current_id(reg, closure)
+    return G.resolve_current_id(reg, G.chain_ends(successor_edges(t.school_links(), t.school_register())))
 
 
 def predecessor_closure_rounds(spark: SparkSession, root: str) -> DataFrame:
@@ -214,14 +209,10 @@ def lineage_groups(spark: SparkSession, root: str) -> DataFrame:
     """Schools connected by successor edges (direction ignored), labelled by the smallest urn
     of their connected set, with the set's size.
 
-    Succession edges form disjoint paths, so each set is one chain: its smallest member is the
-    minimum over the chain's current school's predecessors and itself."""
+    Succession edges form disjoint paths, so each set is one chain, named by its last school."""
     t = _tables(spark, root)
-    edges = successor_edges(t.school_links(), t.school_register())
-    closure = G.predecessor_closure(edges)
-    members = edges.select(F.col("urn")).unionByName(edges.select(F.col("link_urn").alias("urn"))).distinct()
-    ends = closure.groupBy(F.col("LinkURN").alias("urn")).agg(F.max_by("URN", "hops").alias("_end"))
-    end_of = members.join(ends, "urn", "left").select("urn", F.coalesce("_end", "urn").alias("chain_end"))
+    ends = G.chain_ends(successor_edges(t.school_links(), t.school_register())).select("urn", F.col("end").alias("chain_end"))
+    end_of = ends.unionByName(ends.select(F.col("chain_end").alias("urn"), "chain_end").distinct())
     groups = end_of.groupBy("chain_end").agg(F.min("urn").alias("group_urn"), F.count("*").alias("group_size"))
     return end_of.join(groups, "chain_end").select("urn", "group_urn", F.col("group_size").cast("bigint"))
 
@@ -230,7 +221,7 @@ def lineage_members(school_links: DataFrame, school_register: DataFrame) -> Data
     """What one links extract says about succession: each edge, ancestor pair and current school."""
     edges = cut_lineage(successor_edges(school_links, school_register))
     closure = G.predecessor_closure(edges)
-    current = G.resolve_current_id(L.conform_register(school_register), closure)
+    current = G.resolve_current_id(L.conform_register(school_register), G.chain_ends(edges))
     member = lambda df, item, urn, other, depth: df.select(
         F.lit(item).alias("item"), F.col(urn).cast("long").alias("urn"), F.col(other).cast("long").alias("other_urn"),
         depth.cast("int").alias("depth"))

@@ -94,15 +94,15 @@ class CleanInspectionStore:
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/{name}/batch_id={batch_id}")
 
-    def commits(self) -> list:
-        c = read_if_written(self.spark, f"{self.path}/commits", _COMMIT_SCHEMA)
-        return [] if c is None else sorted(c.collect(), key=lambda r: r["batch_id"])
+    def _is_applied(self, batch_id: int) -> bool:
+        done = read_if_written(self.spark, f"{self.path}/commits", _COMMIT_SCHEMA)
+        return done is not None and not done.where(F.col("batch_id") == batch_id).isEmpty()
 
     def _latest(self) -> tuple[DataFrame | None, DataFrame | None]:
-        rows = self.commits()
-        if not rows:
+        done = read_if_written(self.spark, f"{self.path}/commits", _COMMIT_SCHEMA)
+        last = None if done is None else done.orderBy(F.desc("batch_id")).first()
+        if last is None:
             return None, None
-        last = rows[-1]
         hist = self.spark.read.parquet(last["history_path"]) if last["history_path"] else None
         return self.spark.read.parquet(last["state_path"]), hist
 
@@ -127,8 +127,7 @@ class CleanInspectionStore:
     # one micro-batch -----------------------------------------------------------------------
     def process_batch(self, landings: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of landings. Safe to call again with the same batch."""
-        done = self.commits()
-        if any(r["batch_id"] == batch_id for r in done):
+        if self._is_applied(batch_id):
             return
         old_state, old_history = self._latest()
         landings = landings.select(*[f.name for f in MANIFEST_SCHEMA.fields])
@@ -136,13 +135,16 @@ class CleanInspectionStore:
         new_landings = landings if ingested is None else landings.join(ingested, "file_id", "left_anti")
         manifest = new_landings.select("file_id", "url", "file_name", "area_code", "release_month",
                                        "sheet_names", "landed_at")
-        lay = ReleaseLayouts(self.sheet_rows, manifest, files=manifest, keep_rule="known")
+        # The batch's own file ids as a plain filter, so that the scan skips all other files' rows.
+        ids = [r["file_id"] for r in manifest.select("file_id").distinct().collect()]
+        sheet_rows = self.sheet_rows.where(F.col("file_id").isin(ids))
+        lay = ReleaseLayouts(sheet_rows, manifest, files=manifest, keep_rule="known")
         bad = lay.unmapped().select("file_id", "file_name").distinct().collect()
         if bad:
             rejected = self.spark.createDataFrame(bad, "file_id bigint, file_name string")
             self._write(rejected, "rejected", batch_id)
             manifest = manifest.join(rejected.select("file_id"), "file_id", "left_anti")
-            lay = ReleaseLayouts(self.sheet_rows, manifest, files=manifest, keep_rule="known")
+            lay = ReleaseLayouts(sheet_rows, manifest, files=manifest, keep_rule="known")
         order = Window.orderBy("landed_at", "file_id")
         indexed = landings.select("file_id", "landed_at", F.row_number().over(order).alias("_li"))
         file_li = indexed.groupBy("file_id").agg(F.min("_li").alias("_li"))

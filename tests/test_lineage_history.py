@@ -46,12 +46,23 @@ def test_cycle_fails_with_school_named(spark):
         G.predecessor_closure(edges_df(spark, [(10, 11), (11, 12), (12, 13), (13, 10), (20, 21)]))
 
 
-def test_current_id_is_idempotent_and_matches_closure(spark):
+def test_chain_ends_agree_with_the_closure_and_find_cycles(spark):
+    chains = edges_df(spark, [(i, i + 1) for i in range(1, 12)] + [(21, 20), (30, 25)])
+    far = {}
+    for r in G.predecessor_closure(chains).collect():
+        far[r["LinkURN"]] = max(far.get(r["LinkURN"], (0, 0)), (r["hops"], r["URN"]))
+    assert {r["urn"]: (r["hops"], r["end"]) for r in G.chain_ends(chains).collect()} == far
+    for loop in ([(10, 11), (11, 12), (12, 10), (20, 21)], [(5, 5)]):
+        with pytest.raises(G.CycleError, match="cycle"):
+            G.chain_ends(edges_df(spark, loop))
+
+
+def test_current_id_is_idempotent(spark):
     chain = edges_df(spark, [(1, 2), (2, 3), (3, 4), (7, 8)])
     reg = spark.createDataFrame([(i, "Closed") for i in (1, 2, 3, 4, 7, 8, 9)] + [(5, "Proposed to open")],
                                 "urn bigint, establishment_status string")
-    closure = G.predecessor_closure(chain)
-    current = {r["urn"]: (r["current_urn"], r["number_of_links"]) for r in G.resolve_current_id(reg, closure).collect()}
+    ends = G.chain_ends(chain)
+    current = {r["urn"]: (r["current_urn"], r["number_of_links"]) for r in G.resolve_current_id(reg, ends).collect()}
     assert current == {1: (4, 3), 2: (4, 2), 3: (4, 1), 4: (4, 0), 7: (8, 1), 8: (8, 0), 9: (9, 0)}
     for urn, (cur, _) in current.items():
         assert current[cur] == (cur, 0)
@@ -108,7 +119,7 @@ def test_worked_history(spark):
     closure = G.predecessor_closure(edges)
     assert sorted((r["URN"], r["LinkURN"], r["Level"]) for r in closure.collect()) == [(2, 1, 1), (3, 1, 2), (3, 2, 1)]
     reg = conform_register(reg_raw)
-    current = sorted(tuple(r) for r in G.resolve_current_id(reg, closure).collect())
+    current = sorted(tuple(r) for r in G.resolve_current_id(reg, G.chain_ends(edges)).collect())
     assert current == [(1, 3, 2), (2, 3, 1), (3, 3, 0), (4, 4, 0), (5, 5, 0), (6, 6, 0)]
     hist = history_from(clean_table(spark), closure, reg)
     got = sorted((r["urn"], r["history_order"], r["inspection_urn"], r["inspection_id"], r["overall_effectiveness"])

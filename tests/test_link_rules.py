@@ -47,6 +47,26 @@ def test_reconcile_keeps_first_of_repeated_pairs(spark):
     assert [(r["urn"], r["link_urn"], r["link_type"]) for r in got] == [(1, 2, "Successor - x")]
 
 
+def test_reconcile_equals_the_full_join_of_all_statements(spark):
+    rows = [link(*r) for r in [
+        (1, 2, "Successor"), (1, None, "Successor"), (1, 3, "Successor"), (1, None, "Successor 2"), (2, 1, "Predecessor"),
+        (4, 1, "Predecessor 2"), (None, 5, "Successor"), (6, None, "Predecessor"), (7, 8, "Predecessor"), (9, None, "Successor")]]
+    typed = L.conform_links(links(spark, rows)).orderBy("_ord").collect()
+    flipped = [(r["link_urn"], r["urn"], r["link_type"]) for r in typed if "Pred" in r["link_type"]]
+    joined, used = [], set()
+    for r in (r for r in typed if "Succ" in r["link_type"]):
+        matches = [p for p in flipped if r["urn"] is not None and p[0] == r["urn"]]
+        used.update(matches)
+        for old, new, kind in matches or [(None, None, None)]:
+            joined.append((r["urn"], new if r["link_urn"] is None else r["link_urn"], r["link_type"], kind))
+    joined += [(old, new, None, kind) for old, new, kind in flipped if (old, new, kind) not in used]
+    want = {}
+    for row in joined:
+        want.setdefault(row[:2], row)
+    got = L.reconcile_links(L.conform_links(links(spark, rows))).select(*L.LINK_COLUMNS).collect()
+    assert {tuple(r) for r in got} == set(want.values()) and len(got) == len(want)
+
+
 def test_unmatched_predecessor_gives_pair(spark):
     rows = [link(9, 8, "Predecessor")]
     got = L.reconcile_links(L.conform_links(links(spark, rows))).collect()
