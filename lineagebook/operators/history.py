@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lineagebook import config
 from lineagebook.operators.ranking import sequence_within
 from lineagebook.sources.tables import ORD
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineagebook import config
-from lineagebook.functions.columns import clean_name, null_if_token, release_date
+from lineagebook.functions.columns import clean_name, release_date
 from lineagebook.session import cut_lineage
 
 SHEET_KEY = ("file_id", "sheet_name")

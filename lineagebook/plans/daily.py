@@ -24,7 +24,7 @@ from lineagebook.plans.links import rule_audit, successor_edges
 from lineagebook.plans.reports import quarantined_rows
 from lineagebook.plans.releases import label_is_new, release_label_of
 from lineagebook.operators.links import conform_register
-from lineagebook.session import checkpoint_dir, cut_lineage
+from lineagebook.session import checkpoint_dir, cut_lineage, intermediate_tables
 from lineagebook.sources import pages as P
 from lineagebook.sources.csv import write_csv
 from lineagebook.sources.tables import Tables, read_if_written
@@ -41,7 +41,13 @@ def files_to_ingest(index_pages: DataFrame, release_files: DataFrame) -> DataFra
 
 def run_daily(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Run the whole job on the tables under ``root``, writing the outputs under ``out_dir``.
-    Returns one row: the release label and whether it is new."""
+    Returns one row: the release label and whether it is new. Its intermediate tables are deleted."""
+    with intermediate_tables(spark):
+        label = _publish(spark, root, out_dir)
+        return spark.createDataFrame(label.collect(), label.schema)
+
+
+def _publish(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     t = Tables(spark, root)
     labels_path = f"{out_dir}/published_labels"
     files = cut_lineage(files_to_ingest(t.index_pages(), t.release_files()))

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+_written: ContextVar[list[str] | None] = ContextVar("tables written in the current block", default=None)
+
+
 def build_session(master: str | None = None, app_name: str = "lineagebook",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs rely on: AQE (skew splitting, partition
@@ -65,5 +71,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder; "
             "multi-stage jobs write their intermediate tables there")
     path = f"{base.rstrip('/')}/lineagebook-{uuid.uuid4().hex}"
+    if (written := _written.get()) is not None:
+        written.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Deletes the tables that :func:`cut_lineage` writes within the block when the block ends, also
+    when it fails. Write or collect what has to outlast it before then."""
+    paths: list[str] = []
+    before = _written.set(paths)
+    try:
+        yield
+    finally:
+        _written.reset(before)
+        for path in paths:
+            table = spark._jvm.org.apache.hadoop.fs.Path(path)
+            table.getFileSystem(spark._jsc.hadoopConfiguration()).delete(table, True)

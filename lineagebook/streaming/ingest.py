@@ -32,7 +32,7 @@ from lineagebook.plans.inspections import RELEASE_NAMES, cleaned_rows
 from lineagebook import config
 from lineagebook.functions.columns import month_label
 from lineagebook.plans.releases import label_is_new
-from lineagebook.session import cut_lineage
+from lineagebook.session import cut_lineage, intermediate_tables
 from lineagebook.sources.tables import ORD, read_if_written
 
 MANIFEST_SCHEMA = T.StructType([
@@ -127,8 +127,11 @@ class CleanInspectionStore:
     # one micro-batch -----------------------------------------------------------------------
     def process_batch(self, landings: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of landings. Safe to call again with the same batch."""
-        if self._is_applied(batch_id):
-            return
+        if not self._is_applied(batch_id):
+            with intermediate_tables(self.spark):
+                self._apply(landings, batch_id)
+
+    def _apply(self, landings: DataFrame, batch_id: int) -> None:
         old_state, old_history = self._latest()
         landings = landings.select(*[f.name for f in MANIFEST_SCHEMA.fields])
         ingested = self._committed("files")

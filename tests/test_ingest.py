@@ -7,47 +7,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from builders import HEAD_A, HEAD_C, HEAD_H, manifest, sheet, sheets
 from lineagebook.functions.columns import clean_name
 from lineagebook.operators.schema import ReleaseLayouts, UnmappedColumnError
 from lineagebook.plans.inspections import clean_inspections, release_rows
 
-SHEET_DDL = "file_id bigint, sheet_name string, row_number int, cells array<string>"
-FILES_DDL = ("file_id bigint, url string, file_name string, area_code int, release_month date, "
-             "landed_at timestamp, sheet_names array<string>")
-
-HEAD_A = ["URN", "LAESTAB", "School name", "Inspection number of latest full inspection", "Inspection type",
-          "Inspection end date", "Overall effectiveness", "Category", "Sixth form provision (where applicable)",
-          "Early years provision (where applicable)", "Effectiveness of leadership and management",
-          "Outcomes for children and learners", "Quality of teaching, learning and assessment",
-          "Personal development, behaviour and welfare"]
-HEAD_C = ["URN ", "LAESTAB", "Inspection number of latest full inspection", "Inspection type", "Inspection date",
-          "Publication date", "Overall effectiveness", "Category of concern", "16 to 19 study programmes",
-          "Early years provision (where applicable)", "Effectiveness of leadership and management",
-          "Quality of education", "Behaviour and attitudes", "Personal development",
-          "Safeguarding is effective?", "URN at time of latest full inspection",
-          "LAESTAB at time of latest full inspection"]
-HEAD_H = ["URN", "LAESTAB", "Inspection number", "Inspection type", "Inspection end date", "First published date",
-          "Overall effectiveness", "Category", "Sixth form provision", "Early years provision",
-          "How well do pupils achieve", "Quality of teaching", "Behaviour and safety of pupils",
-          "Leadership and management"]
-
-
-def sheets(spark, rows):
-    return spark.createDataFrame(rows, SHEET_DDL)
-
-
-def manifest(spark, files):
-    return spark.createDataFrame(
-        [(fid, f"https://x/{name}", name, 1, month, dt.datetime(2020, 1, 1), names)
-         for fid, name, month, names in files], FILES_DDL)
-
-
-def sheet(fid, name, header, data):
-    out = [(fid, name, 1, ["Title"]), (fid, name, 2, header)]
-    out += [(fid, name, 3 + i, row) for i, row in enumerate(data)]
-    return out
-
-
 @pytest.mark.parametrize("raw,clean", [
     ("LinkURN", "link_urn"), ("EstablishmentStatus (code)", "establishment_status_code"),
     ("16 to 19 study programmes", "x16_to_19_study_programmes"), ("Is safeguarding effective?",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lineagebook.operators.schema import ReleaseLayouts
 from lineagebook.plans import daily, inspections
-from lineagebook.session import checkpoint_dir
+from lineagebook.session import checkpoint_dir, cut_lineage, intermediate_tables
 from lineagebook.sources.csv import latest_snapshot, read_links_csv
 from lineagebook.sources.tables import Tables
 from lineagebook.streaming.ingest import CleanInspectionStore
@@ -52,6 +52,15 @@ def test_a_batch_stopped_before_its_commit_is_replayed_whole(spark, small, tmp_p
     assert out.labels.count() == out.labels.select("label").distinct().count() > 0
 
 
+def test_intermediate_tables_go_when_their_block_ends(spark):
+    kept = cut_lineage(spark.range(3))
+    with pytest.raises(ZeroDivisionError), intermediate_tables(spark):
+        path = cut_lineage(spark.range(5)).inputFiles()[0].removeprefix("file://")
+        assert os.path.exists(path)
+        1 / 0
+    assert not os.path.exists(os.path.dirname(path)) and kept.count() == 3
+
+
 def test_a_second_daily_run_finds_nothing_new(spark, small):
     out = f"{checkpoint_dir(spark)}/daily-test"
     first = daily.run_daily(spark, small, out).first()
