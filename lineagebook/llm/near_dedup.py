@@ -13,6 +13,10 @@ Candidates are confirmed on the full sets. A first search takes next neighbours
 which already joins most of a large group of alike nodes. Pairs inside a group can't change it, so the
 full search leaves them out: its candidates are pairs between groups, however large the groups are.
 
+Where more nodes than that agree in their first hashes, as texts that share a template do, a node's partner
+can be out of reach. If such nodes are still in different groups, their pairs are found exactly: sets that are
+similar enough share one of their rarest shingles (:func:`sharing_rare_shingles`).
+
 Texts without words link with nothing. Null ids never name a group unless all its ids are null.
 Repeated rows belong to the same group and each get a row. An empty table gives an empty result.
 """
@@ -37,6 +41,7 @@ DEPTH = 8       # hashes that an order is sorted by
 NEIGHBOURS = 6
 FIRST_TREES = 4  # orders of the first search
 SIMILARITY = 80  # per cent
+COUNTERS = 1 << 20  # for ranking shingles by how common they are
 
 
 @lru_cache
@@ -142,31 +147,113 @@ def described(docs: DataFrame, words_each: int = 2) -> DataFrame:
         run, "doc_id long, doc long, n_shingles long, node long, signature binary")
 
 
-def candidate_pairs(nodes: DataFrame, trees: int = TREES, reach: int = NEIGHBOURS) -> DataFrame:
+def neighbours(nodes: DataFrame, trees: int = TREES, reach: int = NEIGHBOURS, crowds: bool = True) -> DataFrame:
     """Distinct pairs (a < b) of ``nodes`` (node, group, signature) of different groups that are at most
-    ``reach`` places apart in one of the forest's first ``trees`` orders."""
-    def neighbours(stream):
-        before = np.zeros((0, PREFIX // 2 + 3), np.int64)
+    ``reach`` places apart in one of the forest's first ``trees`` orders and share its first hashes.
+
+    With ``crowds`` there are also rows with a ``crowd``, the hash of what its nodes share: each names a node
+    (a and b) that may share this with others out of its reach."""
+    def run(stream):
+        rows, seen = np.zeros((0, PREFIX // 2 + 3), np.int64), 0
+
+        def found(pairs, crowd=None):
+            pairs = np.sort(pairs, axis=1)
+            return pa.RecordBatch.from_pydict({"a": pairs[:, 0], "b": pairs[:, 1], "crowd": pa.array(
+                np.zeros(len(pairs), np.int64) if crowd is None else crowd, mask=np.full(len(pairs), crowd is None))})
+
+        def crowded(some):
+            some = np.unique(some[:, :-1], axis=0)
+            key = np.zeros(len(some), np.uint64)
+            for column in some[:, :-1].T:
+                key = _mix(key + column.view(np.uint64) + np.uint64(1))
+            return found(some[:, [-1, -1]], key.view(np.int64))
+
         for batch in stream:
+            if not batch.num_rows:
+                continue
+            before = rows[-reach - 1:]
             runs = np.frombuffer(b"".join(batch.column("run").to_pylist()), np.int64).reshape(-1, DEPTH // 2)
             rows = np.concatenate([before, np.column_stack([runs[:, :PREFIX // 2], *(
                 batch.column(name).to_numpy() for name in ("tree", "node", "group"))])])
-            new, pairs = len(before), []
-            for back in range(1, min(reach, len(rows) - 1) + 1):
+            new, pairs, far = len(before), [], []
+            for back in range(1, min(reach + 1, len(rows) - 1) + 1):
                 later, earlier = rows[back:], rows[:-back]
-                same = (later[:, :PREFIX // 2 + 1] == earlier[:, :PREFIX // 2 + 1]).all(1) & (later[:, -1] != earlier[:, -1])
+                same = (later[:, :PREFIX // 2 + 1] == earlier[:, :PREFIX // 2 + 1]).all(1)
                 same[:max(new - back, 0)] = False
-                pairs.append(np.column_stack([earlier[same, -2], later[same, -2]]))
-            before = rows[-reach:]
+                if back > reach:
+                    far = [earlier[same], later[same]]
+                else:
+                    same &= later[:, -1] != earlier[:, -1]
+                    pairs.append(np.column_stack([earlier[same, -2], later[same, -2]]))
             if pairs:
-                found = np.sort(np.concatenate(pairs), axis=1)
-                yield pa.RecordBatch.from_pydict({"a": found[:, 0], "b": found[:, 1]})
+                yield found(np.concatenate(pairs))
+            if crowds:
+                # The first and last rows may have neighbours in another partition.
+                yield crowded(np.concatenate([rows[new:new + max(reach + 1 - seen, 0)], *far]))
+            seen += batch.num_rows
+        if crowds and len(rows):
+            yield crowded(rows[-reach - 1:])
 
     runs = nodes.select("node", "group", "signature", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")).select(
         "tree", F.expr(f"substring(signature, tree * {PREFIX * 4} + 1, {DEPTH * 4})").alias("run"), "node", "group")
     order = ["tree", "run", "node"]
     return runs.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        neighbours, "a long, b long").where("a <> b").distinct()
+        run, "a long, b long, crowd long").where("a <> b or crowd is not null").distinct()
+
+
+def apart_in_crowds(crowds: DataFrame, labels: DataFrame) -> DataFrame:
+    """The nodes (node, group) of ``crowds`` (node, crowd) that hold more than one group."""
+    members = crowds.join(labels, "node", "left").select("node", "crowd", F.coalesce("parent", "node").alias("group"))
+    mixed = members.groupBy("crowd").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    return members.join(mixed, "crowd", "left_semi").select("node", "group").distinct()
+
+
+def rare_shingles(sets: DataFrame, per_cent: int = SIMILARITY) -> DataFrame:
+    """The rarest shingles of each of ``sets`` (node, group, hashes), so many that a similar enough set has one
+    of them too: node, group, shingle, the set's size n, and the shingle's place ``at`` from the rarest.
+
+    Shingles are ranked by how many sets have them, counted in :data:`COUNTERS` shared counters. Sharing one
+    makes a shingle look more common, but the ranking is the same for all sets, which is what matters."""
+    mask = COUNTERS - 1
+    found = sets.select(F.explode("hashes").alias("h")).groupBy(F.col("h").bitwiseAND(F.lit(mask)).alias("h")).count().toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found.column("h").to_numpy()] = found.column("count").to_numpy()
+
+    def run(stream):
+        for whole in stream:
+            for first in range(0, whole.num_rows, 500):
+                batch = whole.slice(first, 500)
+                hashes = batch.column("hashes").flatten().to_numpy()
+                sizes = pc.list_value_length(batch.column("hashes")).to_numpy().astype(np.int64)
+                owner = np.repeat(np.arange(len(sizes)), sizes)
+                hashes = hashes[np.lexsort((hashes, counts[hashes & mask], owner))]
+                at = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                rare = 100 * (sizes[owner] - at) >= per_cent * sizes[owner]
+                owner = owner[rare]
+                yield pa.RecordBatch.from_pydict({
+                    "node": batch.column("node").to_numpy()[owner], "group": batch.column("group").to_numpy()[owner],
+                    "shingle": hashes[rare], "n": sizes[owner], "at": at[rare]})
+
+    return sets.select("node", "group", "hashes").mapInArrow(run, "node long, group long, shingle long, n long, at long")
+
+
+def sharing_rare_shingles(sets: DataFrame, per_cent: int = SIMILARITY) -> DataFrame:
+    """Pairs (a < b) of ``sets`` (node, group, hashes) of different groups, among them all that are similar enough.
+
+    The rarest shingle that two sets share leaves room for enough common ones after it in both. Members of a
+    shingle's largest group meet only those of other groups."""
+    rare = cut_lineage(rare_shingles(sets, per_cent))
+    held = rare.groupBy("shingle", "group").count().groupBy("shingle").agg(
+        F.max(F.struct("count", "group")).alias("most"), F.count("*").alias("groups")).where("groups > 1")
+    shared = cut_lineage(rare.join(held.select("shingle", F.col("most.group").alias("main")), "shingle").withColumn(
+        "main", F.col("main") == F.col("group")))
+    a, b = (shared.select("shingle", *[F.col(c).alias(f"{x}_{c}") for c in ("node", "group", "n", "at", "main")]) for x in "ab")
+    a = a.where(f"{100 + per_cent} * (a_n - a_at) >= {2 * per_cent} * a_n")  # a is the smaller set
+    enough = F.expr(f"a_group <> b_group and a_n <= b_n and "
+                    f"{100 + per_cent} * least(a_n - a_at, b_n - b_at) >= {per_cent} * (a_n + b_n)")
+    met = [x.join(y, "shingle").where(enough).select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b"))
+           for x, y in ((a.where("not a_main"), b), (a.where("a_main"), b.where("not b_main")))]
+    return met[0].unionByName(met[1]).distinct()
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, per_cent: int = SIMILARITY) -> DataFrame:
@@ -219,9 +306,18 @@ def merged(labels: DataFrame, step: DataFrame) -> DataFrame:
                        .unionByName(step.join(labels.select("node"), "node", "left_anti")))
 
 
-def full_sets(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, words_each: int) -> DataFrame:
-    """The sets (node, hashes) of the nodes in ``pairs``, from the texts of ``docs``."""
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` with the groups joined that ``links`` (a, b) connect."""
+    return merged(labels, linked(relabelled(links, labels).select(F.col("ra").alias("a"), F.col("rb").alias("b"))))
+
+
+def members(pairs: DataFrame) -> DataFrame:
+    """The nodes in ``pairs``."""
+    return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+
+
+def full_sets(docs: DataFrame, nodes: DataFrame, involved: DataFrame, words_each: int) -> DataFrame:
+    """The sets (node, hashes) of the nodes that are ``involved`` (node), from the texts of ``docs``."""
     wanted = nodes.join(involved, "node", "left_semi").select(F.col("doc_id").alias("wanted"))
 
     def run(stream):
@@ -245,13 +341,18 @@ def near_duplicates(docs: DataFrame, words_each: int = 2) -> DataFrame:
     group = F.coalesce("parent", "node")
 
     alone = nodes.withColumn("group", F.col("node"))
-    close = cut_lineage(candidate_pairs(alone, FIRST_TREES, 1))
-    first = linked(cut_lineage(confirmed(close, full_sets(docs, nodes, close, words_each))))
+    close = cut_lineage(neighbours(alone, FIRST_TREES, 1, crowds=False))
+    first = linked(cut_lineage(confirmed(close, full_sets(docs, nodes, members(close), words_each))))
     grouped = nodes.join(first, "node", "left").withColumn("group", group)
-    pairs = cut_lineage(candidate_pairs(grouped))
-    across = cut_lineage(confirmed(pairs, full_sets(docs, nodes, pairs, words_each)))
-    between = relabelled(across, first).select(F.col("ra").alias("a"), F.col("rb").alias("b"))
-    labels = merged(first, linked(between))
+    near = cut_lineage(neighbours(grouped))
+    pairs = near.where("crowd is null").select("a", "b")
+    labels = joined(first, cut_lineage(confirmed(pairs, full_sets(docs, nodes, members(pairs), words_each))))
+
+    apart = cut_lineage(apart_in_crowds(near.where("crowd is not null").select(F.col("a").alias("node"), "crowd"), labels))
+    if not apart.isEmpty():
+        sets = full_sets(docs, nodes, apart.select("node"), words_each)
+        pairs = cut_lineage(sharing_rare_shingles(sets.join(apart, "node")))
+        labels = joined(labels, cut_lineage(confirmed(pairs, sets)))
 
     named = nodes.join(labels, "node", "left").groupBy(group.alias("group")).agg(F.min("doc_id").alias("component_id"))
     by_node = nodes.join(labels, "node", "left").select("node", group.alias("group")).join(named, "group")

@@ -44,6 +44,15 @@ def test_groups_equal_exact_linking(spark, copies):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_pairs_among_many_texts_of_one_template(spark):
+    """Two texts of a pair share 83 % of their word pairs, any others 78 %."""
+    template = [f"t{i}" for i in range(130)]
+    own = lambda i, n: [f"own{i}x{k}" for k in range(n)]
+    docs = [(i, " ".join(template + own(i // 2 * 2, 4) + own(f"{i}last", 14))) for i in range(600)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i // 2 * 2 for i, _ in docs}
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     rows = near_dedup.near_duplicates(odd_docs).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in rows) == [
