@@ -10,7 +10,7 @@ then verified on the runs themselves. Documents are never compared with each oth
 single runs, so neither long documents nor passages that many documents share gather in one place.
 
 Words are runs of letters and digits, in lower case. Items of fewer than five words, null and empty
-texts match nothing. Repeated rows give one result; rows that share an id but not a text are judged one
+texts match nothing. An item may have a null id. Repeated rows give one result; rows that share an id but not a text are judged one
 by one. Empty tables give an empty result.
 """
 
@@ -66,7 +66,7 @@ def contained_items(docs: DataFrame, items: DataFrame, per_cent: int = CONTAINED
     hashes = texts.select("doc_id", "doc", words("text").alias("w")).select(
         "doc_id", "doc", F.explode(runs("w", F.xxhash64)).alias("hash"))
     hits = cut_lineage(hashes.join(sketch, "hash", "left_semi").select("doc_id", "doc", "hash").distinct())
-    pairs = hits.join(known.where("in_sketch"), "hash").select("doc", "item_id", "item").distinct()
+    pairs = hits.join(known.where("in_sketch"), "hash").select("doc", "item").distinct()
 
     held = texts.join(hits.select("doc").distinct(), "doc", "left_semi")
     held_runs = held.select("doc_id", "doc", words("text").alias("w")).select(
@@ -74,7 +74,7 @@ def contained_items(docs: DataFrame, items: DataFrame, per_cent: int = CONTAINED
     shared = held_runs.join(known.select("item_id", "item", "n_runs", "run"), "run").distinct()
     found = shared.groupBy("doc_id", "doc", "item_id", "item", "n_runs").agg(F.count("*").alias("n_found")).where(
         F.col("n_found") * 100 >= F.col("n_runs") * per_cent)
-    return found.join(pairs, ["doc", "item_id", "item"], "left_semi").groupBy("doc_id", "doc", "item_id").agg(
+    return found.join(pairs, ["doc", "item"], "left_semi").groupBy("doc_id", "doc", "item_id").agg(
         F.max(F.struct(F.expr("n_found / n_runs").alias("containment"), "n_found", "n_runs")).alias("best")).select(
         "doc_id", "item_id", "best.n_runs", "best.n_found", "best.containment", "doc")
 

@@ -104,6 +104,13 @@ def test_items_inside_longer_documents(spark, odd_docs, no_docs):
     assert decontamination.contained_items(no_docs, items).isEmpty()
 
 
+def test_items_without_an_id_are_found(spark):
+    text = " ".join(WORDS[:30])
+    docs = spark.createDataFrame([(1, text), (2, "another text")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, text)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.contained_items(docs, items).collect()] == [(1, None)]
+
+
 def test_line_spacing_does_not_matter(spark):
     words = WORDS[:12]
     changed = [*words[:11], "other"]
