@@ -37,10 +37,13 @@ WORDS = re.compile(r"[^\W\d_]+").findall
 
 
 def examples(docs: DataFrame, labels: DataFrame, most: int = MAX_EXAMPLES) -> DataFrame:
-    """At most ``most`` labelled documents (doc_id, text, toxic), the first by the hash of their text."""
+    """At most ``most`` labelled documents (doc_id, text, toxic), the first by the hash of their text.
+    Copies of a text are one example, toxic if one of them is."""
     marks = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    order = F.xxhash64("text")
-    return docs.where("text is not null").select("doc_id", "text").join(marks, "doc_id").orderBy(order, "doc_id").limit(most)
+    marked = docs.where("text is not null").select("doc_id", "text").join(marks, "doc_id")
+    texts = marked.groupBy(F.xxhash64("text").alias("order")).agg(
+        F.min(F.struct("doc_id", "text")).alias("first"), F.max("toxic").alias("toxic"))
+    return texts.orderBy("order").limit(most).select("first.doc_id", "first.text", "toxic")
 
 
 def telling_terms(rows: DataFrame, least: float = LEAST_ASSOCIATION) -> list[str]:
