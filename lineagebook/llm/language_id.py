@@ -145,16 +145,20 @@ class ByteNetwork:
         return found / np.maximum(found.sum(1, keepdims=True), 1e-9)
 
 
-def train(docs: DataFrame, per_language: int = WINDOWS_PER_LANGUAGE) -> ByteNetwork:
-    """A network for the languages in ``docs`` (text, lang), from at most ``per_language`` windows of
-    each, taken at hashed places of hashed texts."""
+def training_windows(docs: DataFrame, per_language: int = WINDOWS_PER_LANGUAGE) -> DataFrame:
+    """At most ``per_language`` windows of each language in ``docs`` (text, lang), taken at hashed places of
+    hashed texts. Copies of a text give one."""
     place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
     windows = docs.where("lang is not null and text rlike '\\\\p{L}'").select(
-        "lang", F.xxhash64("text", F.lit(1)).alias("order"), F.substring("text", place, F.lit(WINDOW)).alias("window"))
+        "lang", F.xxhash64("text", F.lit(1)).alias("order"), F.substring("text", place, F.lit(WINDOW)).alias("window")).distinct()
     # A few hashed shares per language keep each limit small enough for Spark to apply before its shuffle.
     first = Window.partitionBy("lang", F.pmod("order", F.lit(SHARES))).orderBy("order", "window")
-    rows = (windows.withColumn("n", F.row_number().over(first)).where(F.col("n") <= per_language // SHARES)
-            .orderBy("lang", "order", "window").collect())
+    return windows.withColumn("n", F.row_number().over(first)).where(F.col("n") <= per_language // SHARES)
+
+
+def train(docs: DataFrame, per_language: int = WINDOWS_PER_LANGUAGE) -> ByteNetwork:
+    """A network for the languages in ``docs`` (text, lang), from their :func:`training_windows`."""
+    rows = training_windows(docs, per_language).orderBy("lang", "order", "window").collect()
     languages = sorted({r["lang"] for r in rows})
     network = ByteNetwork(languages)
     if len(languages) > 1:
