@@ -8,8 +8,9 @@ negative where a longer token replaces several). States are compiled when first
 kept in one table.
 
 A batch of texts is read as many chunks at once. What a chunk does to a state is a map from states
-to states; a chunk in which a word begins maps every state to the same one. A prefix scan over these
-maps gives each chunk its first state, and then all chunks are read in parallel.
+to states; a chunk in which a word begins maps every state to the same one, so these are read at once.
+Chunks inside a longer word are read one after another. That gives each chunk its first state, and then
+all chunks are read in parallel.
 
 Null and empty texts have no tokens. Repeated rows each get a row.
 """
@@ -198,7 +199,7 @@ class Transducer:
                     keep[i] = added
             return state
 
-        # The scan: chunks where a word begins end in a state of their own, from that word's start;
+        # First states: chunks where a word begins end in a state of their own, from that word's start;
         # the others pass on what they are given, in order.
         word = np.where(first.any(0), CHUNK - 1 - first[::-1].argmax(0), -1)
         after = np.zeros(n, np.int64)
