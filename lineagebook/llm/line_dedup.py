@@ -11,7 +11,7 @@ aside first by comparing a few hashes, so the many lines that resemble nothing c
 Copies of a line are one line from the start. No two members of a group are paired with each other:
 each meets only the earliest of those that share its key.
 
-Lines of fewer than five words (headings, closings) always stay. Earliest means the smallest doc_id
+Exact repeats count however short a line is, so headings and closings stay where they come first. Earliest means the smallest doc_id
 (null first), then the order in the text. A line goes if any earlier line is near it, even one that
 goes too. Rows that repeat in id and text are one document and are treated alike. Null texts stay null.
 """
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from lineagebook.session import cut_lineage
 from lineagebook.sources.tables import read_table
 
-LEAST_WORDS = 5
 NEAR_WORDS = 10
 
 
@@ -36,13 +35,13 @@ def text_lines(text: str) -> Column:
 
 
 def indexed_lines(docs: DataFrame) -> DataFrame:
-    """Each line of five words or more of ``docs`` (doc_id, text): its place, hash and half keys.
+    """Each line with words of ``docs`` (doc_id, text): its place, hash and half keys.
 
     Texts are hashed and cut before their lines become rows, so no row carries its whole text."""
     texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("doc"), text_lines("text").alias("lines"))
     lines = texts.select("doc_id", "doc", F.posexplode("lines").alias("at", "content")).withColumn("content", F.trim("content"))
     counted = lines.where("content <> ''").withColumn("n", F.length("content") - F.length(F.replace("content", F.lit(" "))) + 1)
-    return counted.where(F.col("n") >= LEAST_WORDS).select(
+    return counted.select(
         F.struct("doc_id", "doc", F.col("at").alias("line")).alias("place"), F.xxhash64("content").alias("line"),
         half_keys("content", "n").alias("halves"))
 

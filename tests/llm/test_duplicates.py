@@ -74,7 +74,7 @@ def test_repeated_lines_equal_brute_force(spark, copies):
     for i, text in copies:
         for n, line in enumerate(text.split("\n")):
             w = line.split()
-            if len(w) >= 5:
+            if w:
                 if any(w == v or min(len(w), len(v)) >= 10 and one_apart(w, v) for v in before):
                     want.add((i, n))
                 before.append(w)
@@ -82,6 +82,13 @@ def test_repeated_lines_equal_brute_force(spark, copies):
     assert {(r.doc_id, r.line) for r in found} == want and len(found) == len(want)
 
 
+def test_short_lines_repeat_too(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved.\nfirst"), (2, "second\nAll rights reserved."), (3, "All rights reserved."),
+                                  (4, "again\nagain\n\nagain")], "doc_id long, text string")
+    left = line_dedup.without_lines(docs, line_dedup.repeated_lines(docs))
+    assert sorted(map(tuple, left.collect())) == [(1, "All rights reserved.\nfirst"), (2, "second"), (4, "again\n")]
+
+
 def test_lines_of_odd_rows(odd_docs, no_docs):
     left = line_dedup.without_lines(odd_docs, line_dedup.repeated_lines(odd_docs))
     assert left.columns == odd_docs.columns
