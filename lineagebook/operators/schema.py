@@ -299,7 +299,7 @@ def release_columns(raw_ids: bool = False) -> list[Column]:
 
 
 def release_order() -> Column:
-    """Input order of a release row: monthly before historical, then file name by code point,
-    row number, and the sheet's position in its workbook."""
+    """Input order of a release row: monthly before historical, then file name by code point, the
+    sheet's position in its workbook, and row number."""
     return F.struct(F.col("_hist").alias("hist"), F.col("_file_name").alias("file"),
-                    F.col("row_number").alias("row"), F.col("_sheet_pos").alias("sheet"))
+                    F.col("_sheet_pos").alias("sheet"), F.col("row_number").alias("row"))

@@ -2,7 +2,7 @@
 
 The clean table has one row per (school, inspection) and per (school, inspection date): the
 row with the lowest sum of the six scored grades, NULL sums last, ties by input order (monthly
-files by name, then row; the historical workbook last).
+files by name, sheet, then row; the historical workbook last).
 """
 
 from __future__ import annotations
@@ -128,7 +128,9 @@ def distinct_rows(spark: SparkSession, root: str) -> DataFrame:
     """Harmonised monthly rows with exact repeats collapsed to their first position."""
     lay = layouts_for(spark, root)
     lay.check_mapped()
-    rows = release_rows(lay, historical=False).select(*KEY, *RELEASE_NAMES, ORD)
+    # Here a file's rows come in order of their numbers, whatever the sheet.
+    order = F.struct(F.col(ORD)["file"], "row_number", F.col(ORD)["sheet"]).alias(ORD)
+    rows = release_rows(lay, historical=False).select(*KEY, *RELEASE_NAMES, order)
     return D.distinct_rows(rows, RELEASE_NAMES).select(*KEY, *RELEASE_NAMES)
 
 

@@ -169,12 +169,12 @@ scored AS (SELECT *, {_SUM} AS rating_sum FROM cleaned),
 best_inspection AS (
   SELECT * FROM scored
   QUALIFY row_number() OVER (PARTITION BY urn, inspection_id
-          ORDER BY rating_sum IS NULL, rating_sum, hist, file_name, row_number, sheet_pos) = 1
+          ORDER BY rating_sum IS NULL, rating_sum, hist, file_name, sheet_pos, row_number) = 1
 ),
 best_date AS (
   SELECT * FROM best_inspection
   QUALIFY row_number() OVER (PARTITION BY urn, inspection_date
-          ORDER BY rating_sum IS NULL, rating_sum, hist, file_name, row_number, sheet_pos) = 1
+          ORDER BY rating_sum IS NULL, rating_sum, hist, file_name, sheet_pos, row_number) = 1
 ),
 clean AS (
   SELECT {_CLEAN_OUT}, hist, file_name, row_number, sheet_pos FROM best_date

@@ -15,8 +15,9 @@ from lineagebook import config
 
 # Comments and script elements (to the end of the page if unclosed) hide their anchors.
 _HIDDEN = r"(?is)<!--.*?(-->|$)|<script\b[^>]*>.*?(</script\s*>|$)"
-# The href value of an <a> start tag: double-quoted, single-quoted or bare.
-_HREF = r"""(?is)<a\s[^>]*?(?<=\s)href\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
+# The href value of an <a> start tag: double-quoted, single-quoted or bare. Quoted values of the attributes
+# before it are stepped over whole, whatever they hold.
+_HREF = r"""(?is)<a\s[^>"']*?(?:(?:"[^"]*"|'[^']*')[^>"']*?)*?(?<=[\s"'])href\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 
 
 def _unquote(v: Column) -> Column:

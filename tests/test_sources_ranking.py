@@ -47,10 +47,11 @@ def test_extract_links_odd_markup(spark):
     # A page made up for the test: quoting styles, a comment, a script, an anchor without href.
     html = ("<a href='one'>1</a><!-- <a href=\"hidden\"> --><a class=x href=two>2</a>"
             "<script>var s = '<a href=\"no\">';</script><a name=n>3</a><A HREF=\"Three \">4</a>"
-            "<abbr href=\"not-a\">5</abbr>")
+            "<abbr href=\"not-a\">5</abbr><a title=\"a > b\" href=\"/x.xlsx\">6</a>"
+            "<a title='see href=/old here' data-href=no href=\"/new\">7</a><a title=\"x\"href='/near'>8</a>")
     df = spark.createDataFrame([(1, html)], "page_id bigint, html string")
     got = [r["href"] for r in P.extract_links(df).orderBy("anchor_index").collect()]
-    assert got == ["one", "two", "Three "] == [h for h in brute_force_hrefs(html) if h != "hidden" and h != "no"]
+    assert got == ["one", "two", "Three ", "/x.xlsx", "/new", "/near"] == [h for h in brute_force_hrefs(html) if h != "hidden" and h != "no"]
 
 
 def test_release_file_rule(spark):
