@@ -12,6 +12,8 @@ projection, with no per-file branches in the plan.
 
 from __future__ import annotations
 
+import copy
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -143,6 +145,12 @@ class ReleaseLayouts:
         self._headers: DataFrame | None = None
         self._layouts: DataFrame | None = None
 
+    def without(self, files: DataFrame) -> ReleaseLayouts:
+        """The same layouts for the rows of all workbooks but ``files`` (file_id)."""
+        rest = copy.copy(self)
+        rest.sheet_rows = self.sheet_rows.join(files, "file_id", "left_anti")
+        return rest
+
     # profile -------------------------------------------------------------------------------
     def headers(self) -> DataFrame:
         """Clean header cells of every data sheet (one row per sheet and column), materialised

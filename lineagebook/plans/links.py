@@ -6,6 +6,7 @@ DataFrame; :func:`successor_edges` is the shared plan the lineage jobs build on.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from lineagebook.operators import lineage as G
 from lineagebook.operators import links as L
 from lineagebook.session import checkpoint_dir, cut_lineage
+from lineagebook.sources.csv import dated_snapshot, read_links_csv, read_register_csv
 from lineagebook.sources.tables import ORD, Tables, read_ordered
 
 RULE_COLUMNS = list(L.LINK_COLUMNS)
@@ -127,6 +129,13 @@ def build_successor_links(spark: SparkSession, root: str) -> DataFrame:
     return successor_edges(t.school_links(), t.school_register())
 
 
+def edges_on(spark: SparkSession, folder: str, day: dt.date) -> DataFrame:
+    """Successor edges by the CSV extracts of one day in ``folder``, ``links<yyyymmdd>.csv`` and
+    ``register<yyyymmdd>.csv``."""
+    return successor_edges(read_links_csv(spark, dated_snapshot(folder, "links", day)),
+                           read_register_csv(spark, dated_snapshot(folder, "register", day)))
+
+
 def link_rule_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows left after each successor-link stage, in the order the stages apply."""
     t = _tables(spark, root)

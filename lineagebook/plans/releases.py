@@ -3,6 +3,8 @@ headers look like, how column names drift, and which release label the data reac
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from lineagebook.operators import schema as H
 from lineagebook.plans.inspections import clean_inspections, layouts_for
 from lineagebook.sources import pages as P
 from lineagebook.sources import releases as S
-from lineagebook.sources.tables import Tables
+from lineagebook.session import checkpoint_dir, cut_lineage
+from lineagebook.sources.tables import Tables, read_if_written
 
 
 def extract_links(spark: SparkSession, root: str) -> DataFrame:
@@ -161,3 +164,34 @@ def detect_new_release(spark: SparkSession, root: str) -> DataFrame:
     """The release label the data reaches, and whether it was published before."""
     label = release_label_of(clean_inspections(layouts_for(spark, root)))
     return label_is_new(label, Tables(spark, root).published_labels())
+
+
+def record_label(label: DataFrame, published: DataFrame, record_path: str) -> None:
+    """Append ``label`` to the record at ``record_path`` unless ``published`` or the record has it; a NULL label is
+    never recorded. The entry is one file, so a run that stops leaves all of it or nothing, and the next run
+    sees what is there."""
+    seen = published.select("label")
+    if (own := read_if_written(label.sparkSession, record_path)) is not None:
+        seen = seen.unionByName(own.select("label"))
+    new = cut_lineage(label_is_new(label.where("label is not null"), seen).where("is_new"))
+    if not new.isEmpty():
+        new.select("label", F.current_timestamp().alias("published_at")).coalesce(1).write.mode("append").parquet(record_path)
+
+
+def record_release_label(spark: SparkSession, root: str, record_path: str | None = None) -> DataFrame:
+    """Record the label of the data, as two daily runs in a row would, and return the record: each label with its number
+    of entries, and whether these runs added it. The record is a new folder beside the session's checkpoints unless
+    ``record_path`` names one; published labels are only read."""
+    published = Tables(spark, root).published_labels()
+    record_path = record_path or f"{checkpoint_dir(spark).rstrip('/')}/published-labels-{uuid.uuid4().hex}"
+    before = read_if_written(spark, record_path)
+    earlier = published.select("label") if before is None else published.select("label").unionByName(before.select("label"))
+    earlier = cut_lineage(earlier)
+    label = cut_lineage(release_label_of(clean_inspections(layouts_for(spark, root))))
+    for _ in range(2):
+        record_label(label, published, record_path)
+    now = read_if_written(spark, record_path)
+    entries = published.select("label") if now is None else published.select("label").unionByName(now.select("label"))
+    known = earlier.distinct().withColumn("_known", F.lit(True))
+    return entries.groupBy("label").agg(F.count("*").alias("n_entries")).join(known, "label", "left").select(
+        "label", "n_entries", F.col("_known").isNull().alias("is_added"))

@@ -1,13 +1,14 @@
 """CSV extracts in, CSV tables out.
 
 Extracts are read by header name as text (no inference). A CSV field cannot tell a blank text
-from a missing one, so every blank text field is read as an empty string, as the register's
-blank status must be; blank numbers become NULL, and the typing operators turn blank dates
-into NULL themselves.
+from a missing one. A blank status stays an empty text, since the edge rules tell it from an unknown
+one; every other blank field is read as NULL. Quoted text may hold commas, quotes and line breaks.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,9 @@ _NUMERIC = {"urn": "bigint", "link_urn": "bigint", "reason_establishment_closed_
             "reason_establishment_opened_code": "int", "establishment_status_code": "int",
             "statutory_low_age": "int", "statutory_high_age": "int"}
 
+# Text columns in which a blank means something.
+_KEPT_BLANK = ("establishment_status_name",)
+
 # A null marker that cannot occur in the extracts, so that no text is taken for it.
 _NO_NULL_MARKER = "\u0000"
 
@@ -41,12 +45,19 @@ def latest_snapshot(spark: SparkSession, pattern: str) -> str:
     return path
 
 
+def dated_snapshot(folder: str, name: str, day: dt.date) -> str:
+    """The path of the extract ``name`` of one day, such as ``links20260131.csv``."""
+    return f"{folder.rstrip('/')}/{name}{day:%Y%m%d}.csv"
+
+
 def read_csv_snapshot(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
-    """Read the declared columns of a headered CSV extract, all as text, blanks kept as ''. Columns are
-    found by their cleaned header names, whatever their order and whatever else the extract holds.
-    Numeric columns are then cast (text that is not a number becomes NULL) and ``_ord`` records
-    each row's file and position for order-sensitive steps."""
-    df = (spark.read.option("inferSchema", False)
+    """Read the declared columns of a headered CSV extract as text. Columns are found by their cleaned
+    header names, whatever their order and whatever else the extract holds; a missing one is an error
+    that names it. Numeric columns are then cast (text that is not a number becomes NULL) and ``_ord``
+    records each row's file and position for order-sensitive steps.
+
+    Since records may span lines, each file is read by one task; an extract may come as many files."""
+    df = (spark.read.option("inferSchema", False).option("multiLine", True)
           .option("header", True).option("escape", '"')
           .option("nullValue", _NO_NULL_MARKER).option("mode", "FAILFAST")
           .csv(path))
@@ -57,7 +68,8 @@ def read_csv_snapshot(spark: SparkSession, path: str, columns: tuple[str, ...])
     origin = F.col("_metadata")
     df = df.select(*[F.col(f"`{df.columns[names.index(c)]}`").alias(c) for c in columns],
                    origin["file_path"].alias("_file"), origin["file_block_start"].alias("_block"))
-    typed = [F.col(c).try_cast(_NUMERIC[c]).alias(c) if c in _NUMERIC else F.coalesce(F.col(c), F.lit("")).alias(c)
+    typed = [F.col(c).try_cast(_NUMERIC[c]).alias(c) if c in _NUMERIC else
+             F.coalesce(F.col(c), F.lit("")).alias(c) if c in _KEPT_BLANK else F.nullif(F.col(c), F.lit("")).alias(c)
              for c in columns]
     # Splits of one file are read in block order; ids increase along each split.
     ordered = df.select(*typed, F.struct(F.col("_file").alias("file"), F.col("_block").alias("block"),

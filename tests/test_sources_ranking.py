@@ -69,9 +69,11 @@ def test_register_csv_round_trip_keeps_blank_status(spark, sf001):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     write_csv(reg, os.path.join(folder, "register"))
     back = read_register_csv(spark, os.path.join(folder, "register")).drop("_ord")
-    # Text columns read back blank as '' and NULL as ''; compare with NULL text seen as ''.
+    # Blank text reads back as NULL, but a status, blank or missing, as ''.
     text = [f.name for f in reg.schema.fields if f.dataType.simpleString() == "string"]
-    norm = reg.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) if c in text else F.col(c) for c in reg.columns])
+    status = "establishment_status_name"
+    norm = reg.select(*[F.coalesce(status, F.lit("")).alias(c) if c == status else F.nullif(F.col(c), F.lit("")).alias(c) if c in text
+                        else F.col(c) for c in reg.columns])
     assert norm.exceptAll(back.select(*reg.columns)).count() == 0
     assert back.exceptAll(norm).count() == 0
     assert back.where(F.col("establishment_status_name") == "").count() == \
