@@ -58,11 +58,11 @@ def unnumbered_history(clean: DataFrame, closure: DataFrame, register: DataFrame
 def histories_of(schools: DataFrame, clean: DataFrame, closure: DataFrame, register: DataFrame) -> DataFrame:
     """The history rows of ``schools`` (urn) alone, as :func:`history_from` gives them. Reads the inspections that
     they or their ancestors list; whose an inspection is depends on every school that lists it."""
+    of = lambda df, few, key: df.join(few.select(F.col(key).alias("_few")), F.col(key).eqNullSafe(F.col("_few")), "left_semi")
     own = cut_lineage(closure.join(schools.select(F.col("urn").alias("URN")), "URN", "left_semi"))
     listing = schools.select("urn").unionByName(own.select(F.col("LinkURN").alias("urn"))).distinct()
-    ids = clean.join(listing, "urn", "left_semi").select("inspection_id").distinct()
-    rows = clean.join(ids, "inspection_id", "left_semi")
-    return A.history_order(unnumbered_history(rows, own, register).join(schools, "urn", "left_semi"))
+    rows = of(clean, of(clean, listing, "urn").select("inspection_id").distinct(), "inspection_id")
+    return A.history_order(of(unnumbered_history(rows, own, register), schools, "urn"))
 
 
 def history_table(inp: HistoryInputs) -> DataFrame:

@@ -3,7 +3,7 @@
 A change writes only the new rows and the keys they replace, so its size follows the change and not the
 table. Readers put the versions together: of each key they take the rows of its latest version. A change
 counts once its line is in ``commits``, written last and as one file, so a job that stops on the way
-leaves the tables as they were. After :data:`MOST_CHANGES` changes a table is written anew as a whole.
+leaves the tables as they were. After :data:`MOST_CHANGES` changes a table is written anew as a whole. A NULL key is a key like any other.
 """
 
 from __future__ import annotations
@@ -56,11 +56,11 @@ class TableStore:
         replaced = None
         for c in changes:
             rows = rows.unionByName(self.spark.read.parquet(c["rows_path"]).withColumn("_version", F.lit(c["version"])))
-            keys = self.spark.read.parquet(c["keys_path"]).select(F.col(key).alias("_key"), F.lit(c["version"]).alias("_latest"))
+            keys = self.spark.read.parquet(c["keys_path"]).select(F.col(key).alias("_replaced"), F.lit(c["version"]).alias("_latest"))
             replaced = keys if replaced is None else replaced.unionByName(keys)
-        latest = replaced.groupBy("_key").agg(F.max("_latest").alias("_latest"))
-        return rows.join(latest, F.col(key) == F.col("_key"), "left").where(
-            F.col("_latest").isNull() | (F.col("_version") >= F.col("_latest"))).drop("_version", "_key", "_latest")
+        latest = replaced.groupBy("_replaced").agg(F.max("_latest").alias("_latest"))
+        return rows.join(latest, F.col(key).eqNullSafe(F.col("_replaced")), "left").where(
+            F.col("_latest").isNull() | (F.col("_version") >= F.col("_latest"))).drop("_version", "_replaced", "_latest")
 
     def commit(self, **changes: Change) -> None:
         """Apply changes to several tables at once."""

@@ -9,10 +9,10 @@ after a stop changes nothing, and a late or revised file simply competes with wh
 The published clean table (unique on (urn, inspection_id) and on (urn, inspection_date)) is
 derived from the state, as are the grade counts, the release label events and the history.
 
-Each batch writes a new state version and then appends one commit row; a batch whose commit
-row exists is skipped on replay, so a stop at any point loses nothing and repeats nothing.
-Without a table format offering MERGE, a version is a full rewrite of the state (the merge
-itself is one grouped aggregate over state and new rows).
+The state and the history are kept in a :class:`~lineagebook.sources.store.TableStore`: a batch writes only the
+keys and schools it changes. They, the batch's number and, through it, all its small tables count from one
+commit on, so a stop at any point loses nothing and a replay repeats nothing. A changed links extract is applied
+between batches (:meth:`CleanInspectionStore.apply_links`), again to the affected schools only.
 """
 
 from __future__ import annotations
@@ -27,12 +27,14 @@ from pyspark.sql.streaming import StreamingQuery
 from lineagebook.operators import dedup as D
 from lineagebook.operators import history as A
 from lineagebook.operators.schema import ReleaseLayouts
-from lineagebook.plans.history import history_from
+from lineagebook.plans.history import histories_of, history_from
 from lineagebook.plans.inspections import RELEASE_NAMES, cleaned_rows
 from lineagebook import config
 from lineagebook.functions.columns import month_label
+from lineagebook.plans.refresh import refresh_from_links
 from lineagebook.plans.releases import label_is_new
 from lineagebook.session import cut_lineage, intermediate_tables
+from lineagebook.sources.store import Change, TableStore
 from lineagebook.sources.tables import ORD, read_if_written
 
 MANIFEST_SCHEMA = T.StructType([
@@ -47,13 +49,6 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("sheet_names", T.ArrayType(T.StringType())),
 ])
 
-_COMMIT_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("state_path", T.StringType()),
-    T.StructField("history_path", T.StringType()),
-])
-
-
 @dataclass
 class StoreOutputs:
     clean: DataFrame
@@ -66,46 +61,39 @@ class StoreOutputs:
 class CleanInspectionStore:
     """Folder-backed tables kept current by :meth:`process_batch`.
 
-    Layout under ``path``: ``state/v<batch>`` (best row per key), ``commits`` (one row per
-    applied batch), ``files`` (ingested file ids), ``rejected`` (files with unmapped headers),
-    ``labels`` (release labels with first sighting) and, when ``history_inputs`` is given,
-    ``history/v<batch>`` (the ordered history, refreshed only for affected schools)."""
+    Layout under ``path``: ``tables`` (the store of ``state``, the best row per key; ``batches``, those applied; and, when
+    ``history_inputs`` is given, ``pairs`` and ``history``), and one folder per batch each in ``files`` (ingested file ids),
+    ``rejected`` (files with unmapped headers) and ``labels`` (release labels with first sighting)."""
 
     def __init__(self, spark: SparkSession, path: str, sheet_rows: DataFrame,
                  published_labels: DataFrame | None = None,
                  history_inputs: tuple[DataFrame, DataFrame] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.tables = TableStore(spark, f"{self.path}/tables")
         self.sheet_rows = sheet_rows
         self.published = published_labels
-        self.history_inputs = history_inputs  # (closure pairs, conformed register)
+        self.history_inputs = history_inputs  # (closure pairs to start with, conformed register)
 
     # small tables --------------------------------------------------------------------------
+    def _read(self, name: str) -> DataFrame | None:
+        return self.tables.read(name) if self.tables.has(name) else None
+
     def _committed(self, name: str) -> DataFrame | None:
         """Rows of a small table that committed batches have written. What a stopped batch left
         behind is not seen, and its replay writes over it."""
-        rows = read_if_written(self.spark, f"{self.path}/{name}")
+        rows, done = read_if_written(self.spark, f"{self.path}/{name}"), self._read("batches")
         if rows is None:
             return None
-        done = read_if_written(self.spark, f"{self.path}/commits", _COMMIT_SCHEMA)
-        return rows.limit(0).drop("batch_id") if done is None else rows.join(
-            done.select("batch_id").distinct(), "batch_id", "left_semi").drop("batch_id")
+        return rows.limit(0).drop("batch_id") if done is None else rows.join(done, "batch_id", "left_semi").drop("batch_id")
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/{name}/batch_id={batch_id}")
 
     def _is_applied(self, batch_id: int) -> bool:
-        done = read_if_written(self.spark, f"{self.path}/commits", _COMMIT_SCHEMA)
+        done = self._read("batches")
         return done is not None and not done.where(F.col("batch_id") == batch_id).isEmpty()
 
-    def _latest(self) -> tuple[DataFrame | None, DataFrame | None]:
-        done = read_if_written(self.spark, f"{self.path}/commits", _COMMIT_SCHEMA)
-        last = None if done is None else done.orderBy(F.desc("batch_id")).first()
-        if last is None:
-            return None, None
-        hist = self.spark.read.parquet(last["history_path"]) if last["history_path"] else None
-        return self.spark.read.parquet(last["state_path"]), hist
-
     # derived tables ------------------------------------------------------------------------
     @staticmethod
     def clean_from(state: DataFrame) -> DataFrame:
@@ -113,11 +101,11 @@ class CleanInspectionStore:
         return best.withColumnsRenamed(dict(config.AT_TIME_RENAMES))
 
     def outputs(self) -> StoreOutputs:
-        state, history = self._latest()
+        state, history = self._read("state"), self._read("history")
         empty = self.spark.createDataFrame([], "label string, first_seen_at timestamp, is_new boolean")
         if state is None:
             raise RuntimeError(f"no batch has been applied under {self.path}")
-        clean = self.clean_from(state)
+        clean = self.clean_from(state.drop("_key"))
         counts = clean.groupBy(F.trunc("publication_date", "month").alias("publication_month"),
                                "overall_effectiveness").agg(F.count("*").alias("n_inspections"))
         labels = self._committed("labels") or empty
@@ -132,7 +120,7 @@ class CleanInspectionStore:
                 self._apply(landings, batch_id)
 
     def _apply(self, landings: DataFrame, batch_id: int) -> None:
-        old_state, old_history = self._latest()
+        old_state = self._read("state")
         landings = landings.select(*[f.name for f in MANIFEST_SCHEMA.fields])
         ingested = self._committed("files")
         new_landings = landings if ingested is None else landings.join(ingested, "file_id", "left_anti")
@@ -152,27 +140,23 @@ class CleanInspectionStore:
         indexed = landings.select("file_id", "landed_at", F.row_number().over(order).alias("_li"))
         file_li = indexed.groupBy("file_id").agg(F.min("_li").alias("_li"))
         rows = cleaned_rows(lay).select("file_id", *RELEASE_NAMES, "rating_sum", ORD)
-        rows = cut_lineage(rows.join(file_li, "file_id").drop("file_id"))
-        fresh_rows = rows.drop("_li")
-        merged = fresh_rows if old_state is None else old_state.unionByName(fresh_rows)
-        state_path = f"{self.path}/state/v{batch_id}"
-        D.best_per_inspection(merged).write.mode("overwrite").parquet(state_path)
-        state = self.spark.read.parquet(state_path)
-
-        history_path = None
+        rows = cut_lineage(rows.join(file_li, "file_id").drop("file_id").withColumn("_key", F.struct("urn", "inspection_id")))
+        keys = cut_lineage(rows.select("_key").distinct())
+        same = F.col("_key").eqNullSafe(F.col("_of"))
+        merged = rows.drop("_li")
+        if old_state is not None:
+            merged = merged.unionByName(old_state.join(keys.withColumnRenamed("_key", "_of"), same, "left_semi"))
+        merged = cut_lineage(D.best_per_inspection(merged))
+        changes = {"state": Change(merged, "_key", None if old_state is None else keys)}
         if self.history_inputs is not None:
-            history_path = f"{self.path}/history/v{batch_id}"
-            self._refresh_history(old_state, state, old_history, history_path)
-
+            rest = None if old_state is None else old_state.join(keys.withColumnRenamed("_key", "_of"), same, "left_anti")
+            changes |= self._history_changes(old_state, merged if rest is None else rest.unionByName(merged), merged)
         if self.published is not None:
-            self._record_labels(old_state, rows, indexed, batch_id)
+            self._record_labels(None if old_state is None else old_state.drop("_key"), rows.drop("_key"), indexed, batch_id)
         # A rejected file is not ingested: when it lands again, corrected, it is tried again.
         self._write(manifest.select("file_id").distinct(), "files", batch_id)
-        self._commit(batch_id, state_path, history_path)
-
-    def _commit(self, batch_id: int, state_path: str, history_path: str | None) -> None:
-        self.spark.createDataFrame([(batch_id, state_path, history_path)], _COMMIT_SCHEMA) \
-            .write.mode("append").parquet(f"{self.path}/commits")
+        number = self.spark.createDataFrame([(batch_id,)], "batch_id long")
+        self.tables.commit(**changes, batches=Change(number, "batch_id", number if self.tables.has("batches") else None))
 
     def _record_labels(self, old_state: DataFrame | None, rows: DataFrame, indexed: DataFrame,
                        batch_id: int) -> None:
@@ -209,35 +193,31 @@ class CleanInspectionStore:
         self._write(label_is_new(fresh.select("label"), self.published).join(fresh, "label")
                     .select("label", "first_seen_at", "is_new"), "labels", batch_id)
 
-    def _refresh_history(self, old_state: DataFrame | None, state: DataFrame,
-                         old_history: DataFrame | None, path: str) -> None:
-        """Recompute history only for schools whose attribution or inheritance can change:
-        schools listing a changed inspection, and their descendants."""
+    def _history_changes(self, old_state: DataFrame | None, state: DataFrame, merged: DataFrame) -> dict[str, Change]:
+        """The history of the schools whose attribution or inheritance can change: those listing a
+        changed inspection, and their descendants. Only schools with ``merged`` rows can have one."""
         closure, register = self.history_inputs
-        new_clean = self.clean_from(state)
-        if old_state is None or old_history is None:
-            hist = history_from(new_clean, closure, register)
-            hist.select(*A.HISTORY_COLUMNS).write.mode("overwrite").parquet(path)
-            return
-        old_clean = self.clean_from(old_state)
-        cols = new_clean.columns
-        changed = new_clean.select(*cols).exceptAll(old_clean.select(*cols)).unionByName(
-            old_clean.select(*cols).exceptAll(new_clean.select(*cols)))
+        clean = self.clean_from(state.drop("_key"))
+        if old_state is None or not self.tables.has("history"):
+            return {"pairs": Change(closure, "URN"), "history": Change(A.history_projection(history_from(clean, closure, register)), "urn")}
+        closure, clean = self.tables.read("pairs"), cut_lineage(clean)
+        touched = merged.select(F.col("urn").alias("_of")).distinct()
+        some = lambda df: df.join(touched, F.col("urn").eqNullSafe(F.col("_of")), "left_semi")
+        new, old = some(clean), self.clean_from(some(old_state.drop("_key")))
+        changed = cut_lineage(new.exceptAll(old.select(*new.columns)).unionByName(old.select(*new.columns).exceptAll(new)))
         ids = changed.select("inspection_id").distinct()
-        listing = new_clean.join(ids, "inspection_id", "left_semi").select("urn").unionByName(
-            changed.select("urn")).distinct()
-        descendants = closure.join(listing.select(F.col("urn").alias("LinkURN")), "LinkURN", "left_semi") \
-            .select(F.col("URN").alias("urn"))
-        affected = listing.unionByName(descendants).distinct()
-        ancestors = closure.join(affected.select(F.col("urn").alias("URN")), "URN", "left_semi") \
-            .select(F.col("LinkURN").alias("urn"))
-        scope_urns = affected.unionByName(ancestors).distinct()
-        scope_ids = new_clean.join(scope_urns, "urn", "left_semi").select("inspection_id").distinct()
-        subset = new_clean.join(scope_ids, "inspection_id", "left_semi")
-        redone = history_from(subset, closure, register).join(affected, "urn", "left_semi")
-        kept = old_history.join(affected, "urn", "left_anti")
-        kept.select(*A.HISTORY_COLUMNS).unionByName(redone.select(*A.HISTORY_COLUMNS)) \
-            .write.mode("overwrite").parquet(path)
+        listing = clean.join(ids, "inspection_id", "left_semi").select("urn").unionByName(changed.select("urn")).distinct()
+        descendants = closure.join(listing.select(F.col("urn").alias("LinkURN")), "LinkURN", "left_semi").select(F.col("URN").alias("urn"))
+        affected = cut_lineage(listing.unionByName(descendants).distinct())
+        redone = A.history_projection(histories_of(affected, clean, closure, register))
+        return {"history": Change(redone, "urn", affected)}
+
+    def apply_links(self, edges: DataFrame) -> DataFrame:
+        """Bring the history to the successor ``edges`` of a new links extract; returns what each affected
+        school gains and loses."""
+        _, register = self.history_inputs
+        clean = cut_lineage(self.clean_from(self.tables.read("state").drop("_key")))
+        return refresh_from_links(self.tables, clean, register, edges)
 
 
 def start_ingest(manifest_stream: DataFrame, store: CleanInspectionStore, checkpoint: str,

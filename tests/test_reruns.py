@@ -39,7 +39,7 @@ def test_a_batch_stopped_before_its_commit_is_replayed_whole(spark, small, tmp_p
     def stop(*_):
         raise Stopped
 
-    store._commit = stop
+    store.tables.commit = stop
     with pytest.raises(Stopped):
         store.process_batch(t.release_files(), 0)
     store = CleanInspectionStore(spark, str(tmp_path), t.sheet_rows(), t.published_labels())
