@@ -21,8 +21,8 @@ LEAST_LANGUAGE_SCORE = 0.4
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text is in one of the corpus's languages; texts without letters go."""
     network = language_id.train(docs.where(~language_id.held_out()))
-    found = language_id.identify(docs, network)
-    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    found = language_id.identify(docs, network, "_language", "_probability")
+    return found.where((F.col("_language") != language_id.UNKNOWN) & (F.col("_probability") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

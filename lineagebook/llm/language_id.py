@@ -11,8 +11,6 @@ learn, that language is given to every text with letters; with none, every text
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,10 +25,13 @@ HIDDEN = 8
 LANES = 1024  # windows read side by side; a step's arrays then stay in the processor's cache
 WINDOWS_PER_LANGUAGE = 2000
 SHARES = 4
-HAS_LETTER = re.compile(r"[^\W\d_]").search
 UNKNOWN = "und"
 
 
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """A fixed quarter of the documents, kept for measuring accuracy."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
@@ -170,23 +171,24 @@ def train(docs: DataFrame, per_language: int = WINDOWS_PER_LANGUAGE) -> ByteNetw
     return network
 
 
-def identify(docs: DataFrame, network: ByteNetwork) -> DataFrame:
-    """``docs`` with all its columns, then ``lang_pred`` and ``score`` (the language's probability)."""
+def identify(docs: DataFrame, network: ByteNetwork, language: str = "lang_pred", score: str = "score") -> DataFrame:
+    """``docs`` with all its columns, then the ``language`` and its probability, ``score``. Columns of these names
+    are replaced."""
     names = np.array([*network.languages, UNKNOWN], object)
 
     def run(stream):
-        for batch in batches(stream):
+        for batch in batches(stream, max_bytes=2 << 20):
             texts = batch.column("text").to_pylist()
-            known = np.array([bool(t and HAS_LETTER(t)) for t in texts]) & (len(names) > 1)
-            best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
+            known = np.array([has_letter(t) for t in texts]) & (len(names) > 1)
+            best, chance = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
             if known.any():
                 p = network.pooled([t.encode() for t, k in zip(texts, known) if k])
-                best[known], score[known] = p.argmax(1), p.max(1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names[best]), pa.array(np.clip(score, 0, 1))],
-                                             [*batch.schema.names, "lang_pred", "score"])
+                best[known], chance[known] = p.argmax(1), p.max(1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names[best]), pa.array(np.clip(chance, 0, 1))],
+                                             [*batch.schema.names, language, score])
 
-    docs = docs.drop("lang_pred", "score")
-    schema = StructType([*docs.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    docs = docs.drop(language, score)
+    schema = StructType([*docs.schema, StructField(language, StringType()), StructField(score, DoubleType())])
     return docs.mapInArrow(run, schema)
 
 

@@ -130,7 +130,7 @@ def signatures(flat: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def described(docs: DataFrame, words_each: int = 2) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): n_shingles, its node, and the node's signature."""
     def run(stream):
-        for batch in batches(stream, max_bytes=2 << 20):
+        for batch in batches(stream, max_bytes=1 << 19):
             flat, bounds = shingles(batch.column("text"), words_each)
             sizes, marks = np.diff(bounds), [None] * batch.num_rows
             has = np.flatnonzero(sizes)
@@ -321,7 +321,7 @@ def full_sets(docs: DataFrame, nodes: DataFrame, involved: DataFrame, words_each
     wanted = nodes.join(involved, "node", "left_semi").select(F.col("doc_id").alias("wanted"))
 
     def run(stream):
-        for batch in batches(stream, max_bytes=2 << 20):
+        for batch in batches(stream, max_bytes=1 << 19):
             flat, bounds = shingles(batch.column("text"), words_each)
             yield pa.RecordBatch.from_pydict({
                 "node": node_keys(flat, bounds),
