@@ -31,6 +31,7 @@ from lineagebook.sources.tables import read_table
 SUPPORT = 10
 SHARDS = 4
 BLOCK_BYTES = 8 << 20
+COUNT_BITS = 40  # of a count within a block
 BREAK = "\n"  # stands for whatever ends a piece; no word holds it
 
 
@@ -64,7 +65,8 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _phrases(left: pa.Table, right: pa.Table) -> pa.Table:
     """Distinct pairs and triples of a block's frequent words, with their counts. ``pair`` holds the numbers of
-    the first two words and ``third`` that of the third, or 0."""
+    the first two words and ``third`` that of the third, or 0. There are many rows, so what is the same for a
+    shard's language, the shard and its lowered support, shares one number."""
     empty = np.zeros(0, np.int64)
     pairs, pair_counts, triples, thirds, triple_counts, least_of = empty, empty, empty, empty, empty, None
     if left.num_rows and right.num_rows:
@@ -84,8 +86,8 @@ def _phrases(left: pa.Table, right: pa.Table) -> pa.Table:
         least_of = least[by_number[np.searchsorted(number, firsts, sorter=by_number)]]
     return pa.table({
         "pair": np.concatenate([pairs, triples]), "third": np.concatenate([np.zeros_like(pairs), thirds]),
-        "shard": pa.array(np.full(len(pairs) + len(triples), right["shard"][0].as_py() if right.num_rows else 0), pa.int32()),
-        "least": empty if least_of is None else least_of, "n": np.concatenate([pair_counts, triple_counts])})
+        "counted": np.concatenate([pair_counts, triple_counts]) + (empty if least_of is None else (
+            least_of * SHARDS + right["shard"][0].as_py() << COUNT_BITS))})
 
 
 def frequent_phrases(texts: DataFrame, words: DataFrame, sizes: DataFrame, support: int) -> DataFrame:
@@ -99,9 +101,11 @@ def frequent_phrases(texts: DataFrame, words: DataFrame, sizes: DataFrame, suppo
               .join(words.select("lang", "word", "number"), ["lang", "word"]).join(lowered, ["lang", "shard"])
               .select("of_block", "shard", "place", "number", "least"))
     found = texts.select("block", "tokens").groupBy("block").cogroup(places.groupBy("of_block")).applyInArrow(
-        _phrases, "pair long, third long, shard int, least long, n long")
-    mined = found.repartition("pair", "third").groupBy("pair", "third", "shard").agg(F.sum("n").alias("n"), F.max("least").alias("least"))
-    counted = mined.groupBy("pair", "third").agg(F.sum("n").alias("a"), F.max(F.col("n") >= F.col("least")).alias("candidate"))
+        _phrases, "pair long, third long, counted long")
+    mined = found.repartition("pair", "third").groupBy("pair", "third", F.shiftright("counted", COUNT_BITS).alias("least")).agg(
+        F.sum(F.col("counted").bitwiseAND((1 << COUNT_BITS) - 1)).alias("n"))
+    counted = mined.groupBy("pair", "third").agg(
+        F.sum("n").alias("a"), F.max(F.col("n") >= F.floor(F.col("least") / SHARDS)).alias("candidate"))
     return counted.where(F.col("candidate") & (F.col("a") >= support)).drop("candidate")
 
 
@@ -118,11 +122,11 @@ def collocations(docs: DataFrame, top: int, support: int = SUPPORT) -> DataFrame
     """The ``top`` phrases of each language in ``docs`` (lang, text): lang, rank, phrase, its count a, the counts l and r
     of the parts at its weakest cut, the language's number of words n, and the score."""
     texts = cut_lineage(numbered_texts(docs))
-    every = (texts.select(_shard().alias("shard"), F.explode(F.arrays_zip("langs", "words", "counts")).alias("w"))
-             .groupBy(F.col("w.langs").alias("lang"), F.col("w.words").alias("word"), "shard").agg(F.sum("w.counts").alias("n")))
-    every = cut_lineage(every)
-    sizes = cut_lineage(every.groupBy("lang", "shard").agg(F.sum("n").alias("n")))
-    common = every.groupBy("lang", "word").agg(F.sum("n").alias("f")).where(F.col("f") >= support)
+    sizes = cut_lineage(texts.select(_shard().alias("shard"), F.explode(F.arrays_zip("langs", "counts")).alias("w"))
+                        .groupBy(F.col("w.langs").alias("lang"), "shard").agg(F.sum("w.counts").alias("n")))
+    common = (texts.select(F.explode(F.arrays_zip("langs", "words", "counts")).alias("w"))
+              .groupBy(F.col("w.langs").alias("lang"), F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("f"))
+              .where(F.col("f") >= support))
     words = cut_lineage(sequence_within(common, [], [F.desc("f"), F.col("lang"), F.col("word")], "number"))
     phrases = cut_lineage(frequent_phrases(texts, words, sizes, support))
 
