@@ -20,7 +20,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineagebook.llm.blocks import blocks, lower_case, numbered_words, one_list, packed, unpacked
@@ -164,12 +164,12 @@ def numbered_texts(docs: DataFrame) -> DataFrame:
             taught = np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), lengths)
             yield pa.RecordBatch.from_pydict({
                 "block": [block], "doc_ids": one_list(batch.column("doc_id")), "held_out": one_list(batch.column("held_out")),
-                "lengths": [packed(lengths)], "tokens": [packed(tokens)], "classes": [packed(word_classes(words))],
+                "lengths": [packed(lengths)], "tokens": [packed(tokens)], "classes": one_list(pa.array(word_classes(words).astype(np.int32))),
                 "words": one_list(words.cast(pa.string())),
                 "counts": one_list(pa.array(np.bincount(tokens[taught], minlength=len(words))))})
 
     return docs.select(F.col("doc_id").cast("long"), "held_out", "text").mapInArrow(
-        run, "block long, doc_ids array<long>, held_out array<boolean>, lengths binary, tokens binary, classes binary, "
+        run, "block long, doc_ids array<long>, held_out array<boolean>, lengths binary, tokens binary, classes array<int>, "
              "words array<string>, counts array<long>")
 
 
@@ -191,7 +191,7 @@ def _training(stream):
     for batch in stream:
         for row in batch.to_pylist():
             lengths, taught = unpacked(row["lengths"], np.int64), ~np.array(row["held_out"], bool)
-            classes = unpacked(row["classes"], np.uint16)[unpacked(row["tokens"], np.int32)]
+            classes = np.array(row["classes"])[unpacked(row["tokens"], np.int32)]
             ends = np.cumsum(lengths)
             for a, b in _steps(lengths):
                 own = lengths[a:b][taught[a:b]]
@@ -212,10 +212,10 @@ def improved(texts: DataFrame, model: StateModel, usual: np.ndarray, weight: flo
             start, moves, emits = start + s, moves + m, emits + e
         rows = np.concatenate([emits.T, start[None], moves])
         used = np.flatnonzero(rows.any(1))
-        yield pa.RecordBatch.from_pydict({"row": used} | {f"s{i}": rows[used, i] for i in range(k)})
+        yield pa.RecordBatch.from_pydict({"row": used} | {f"s{i}": rows[used, i].astype(np.float32) for i in range(k)})
 
     names = [f"s{i}" for i in range(k)]
-    parts = texts.select("held_out", "lengths", "tokens", "classes").mapInArrow(run, "row long, " + ", ".join(n + " double" for n in names))
+    parts = texts.select("held_out", "lengths", "tokens", "classes").mapInArrow(run, "row long, " + ", ".join(n + " float" for n in names))
     sums = parts.groupBy("row").agg(*[F.sum(n).alias(n) for n in names]).toArrow()
     total = np.zeros((CLASSES + 1 + k, k))
     total[sums["row"].to_numpy()] = np.stack([sums[n].to_numpy() for n in names], 1)
@@ -239,14 +239,12 @@ def score(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text, held_out): n_tokens, n_known (tokens that training texts hold),
     train_tokens, base_score (log10 probability by counts alone) and score (by the model)."""
     texts = cut_lineage(numbered_texts(docs))
-    used = texts.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).where("w.counts > 0")
-    counts = cut_lineage(used.groupBy(F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("n")))
-
-    def classed(stream):
-        for batch in stream:
-            yield pa.RecordBatch.from_pydict({"class": word_classes(batch.column("word")).astype(np.int64), "n": batch.column("n")})
-
-    sizes = counts.mapInArrow(classed, "class long, n long").groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("v")).toArrow()
+    by_word = Window.partitionBy("w.words")
+    words = cut_lineage(texts.select(F.col("block").alias("of_block"), F.posexplode(F.arrays_zip("words", "classes", "counts")).alias("place", "w"))
+                        .select("of_block", "place", F.col("w.classes").alias("class"), F.col("w.counts").alias("own"),
+                                F.sum("w.counts").over(by_word).alias("n"), F.min("of_block").over(by_word).alias("first_block"))
+                        .where("n > 0"))
+    sizes = words.groupBy("class").agg(F.sum("own").alias("n"), F.count_if(F.col("of_block") == F.col("first_block")).alias("v")).toArrow()
     in_class, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
     in_class[sizes["class"].to_numpy()], kinds[sizes["class"].to_numpy()] = sizes["n"].to_numpy(), sizes["v"].to_numpy()
     n, v = int(in_class.sum()), int(kinds.sum())
@@ -259,8 +257,9 @@ def score(docs: DataFrame) -> DataFrame:
     def scored(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.to_pylist()[0]
         lengths, tokens = unpacked(row["lengths"], np.int64), unpacked(row["tokens"], np.int32)
-        classes = unpacked(row["classes"], np.uint16).astype(np.int64)
-        known = np.zeros(len(classes))
+        classes = np.array(row["classes"])
+        taught = np.repeat(~np.array(row["held_out"], bool), lengths)
+        known = np.bincount(tokens[taught], minlength=len(classes)).astype(float)
         known[right["place"].to_numpy()] = right["n"].to_numpy()
         base = np.log10((known + 1) / (n + v + 1))
         share = np.log10((known + 1) / (in_class + kinds + 1)[classes])
@@ -273,7 +272,8 @@ def score(docs: DataFrame) -> DataFrame:
             "n_known": per_text((known > 0)[tokens].astype(np.int64)), "train_tokens": np.full(len(lengths), n),
             "base_score": per_text(base[tokens]), "score": per_text(logs + share[tokens])})
 
-    places = texts.select(F.col("block").alias("of_block"), F.posexplode("words").alias("place", "word")).join(counts, "word").select("of_block", "place", "n")
+    # A block knows the words that no other block has.
+    places = words.where("n != own").select("of_block", "place", "n")
     return texts.drop("words", "counts").groupBy("block").cogroup(places.groupBy("of_block")).applyInArrow(
         scored, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
