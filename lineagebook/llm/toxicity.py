@@ -40,10 +40,11 @@ def examples(docs: DataFrame, labels: DataFrame, most: int = MAX_EXAMPLES) -> Da
     """At most ``most`` labelled documents (doc_id, text, toxic), the first by the hash of their text.
     Copies of a text are one example, toxic if one of them is."""
     marks = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    marked = docs.where("text is not null").select("doc_id", "text").join(marks, "doc_id")
-    texts = marked.groupBy(F.xxhash64("text").alias("order")).agg(
-        F.min(F.struct("doc_id", "text")).alias("first"), F.max("toxic").alias("toxic"))
-    return texts.orderBy("order").limit(most).select("first.doc_id", "first.text", "toxic")
+    texts = docs.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("order"))
+    # The choice is made on hashes; only the chosen texts are fetched.
+    chosen = cut_lineage(texts.select("doc_id", "order").join(marks, "doc_id").groupBy("order").agg(
+        F.min("doc_id").alias("first"), F.max("toxic").alias("toxic")).orderBy("order").limit(most))
+    return texts.join(chosen, "order").where(F.col("doc_id") == F.col("first")).dropDuplicates(["order"]).select("doc_id", "text", "toxic")
 
 
 def telling_terms(rows: DataFrame, least: float = LEAST_ASSOCIATION) -> list[str]:
@@ -90,7 +91,7 @@ class ExampleIndex:
         labels = np.array([r["toxic"] for r in rows], float)
         self.rest = float(labels[~has].mean()) if (~has).any() else 0.0
         order = np.flatnonzero(has)
-        order = order[np.lexsort((order, vectors[order].argmax(1)))]
+        order = order[np.lexsort((order, vectors[order].argmax(1) if len(order) else order))]
         self.vectors, self.labels, self.rank = vectors[order], labels[order], order
         self.ids = [rows[i]["doc_id"] for i in order]
         self.starts = np.arange(0, len(order), BLOCK)
@@ -153,8 +154,8 @@ def score(docs: DataFrame, labelled: DataFrame, most: int = MAX_EXAMPLES) -> Dat
     terms = telling_terms(chosen)
     # One scan reads every text; what remains of each is a few numbers, used twice.
     counted = cut_lineage(term_counts(docs, terms))
-    frequency = {r["t"]: r["n"] for r in counted.select(F.explode("terms").alias("t")).groupBy("t")
-                 .agg(F.count("*").alias("n")).collect()}
+    frequency = {r["t"]: r["n"] for r in counted.groupBy("terms").count().select(
+        F.explode("terms").alias("t"), "count").groupBy("t").agg(F.sum("count").alias("n")).collect()}
     total = counted.count()
     idf = np.array([np.log((1 + total) / (1 + frequency.get(i, 0))) + 1 for i in range(len(terms))])
     rows = term_counts(chosen, terms).orderBy("doc_id").collect()
