@@ -40,7 +40,7 @@ def _signed_token(match: re.Match) -> bool:
     """The first part of a signed web token is base64 of a JSON object that names its algorithm."""
     try:
         header = json.loads(base64.urlsafe_b64decode(match[1] + "=" * (-len(match[1]) % 4)))
-    except (ValueError, binascii.Error):
+    except (ValueError, binascii.Error, RecursionError):  # nested too deeply to be a header
         return False
     return isinstance(header, dict) and "alg" in header
 
@@ -54,7 +54,7 @@ KINDS = {
     "hex": ((), re.compile("[0-9a-f]{24,}"), lambda m: True),
     "host_token": (("ghp_", "gho_", "ghu_", "ghs_", "ghr_", "npm_"),
                    re.compile("(?:gh[pousr]|npm)_([A-Za-z0-9]{30})([A-Za-z0-9]{6})(?![A-Za-z0-9])"), _base62_crc),
-    "signed_token": (("eyj",), re.compile(r"(eyJ[\w-]+)\.eyJ[\w-]+\.[\w-]+", re.ASCII), _signed_token),
+    "signed_token": (("eyj",), re.compile(r"(?<![\w-])(eyJ[\w-]+)\.eyJ[\w-]+\.[\w-]+", re.ASCII), _signed_token),
 }
 BASE_KINDS = ("assign", "access", "hex")
 

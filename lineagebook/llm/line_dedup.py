@@ -143,7 +143,10 @@ def without_lines(docs: DataFrame, gone: DataFrame) -> DataFrame:
     A document that had lines and loses all of them goes as a whole."""
     per_doc = gone.groupBy(F.col("doc_id").alias("_id"), F.col("doc").alias("_doc")).agg(F.collect_set("line").alias("_gone"))
     joined = docs.join(per_doc, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_doc")), "left")
-    kept = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_gone", i))
+    lines = F.split("text", "\n")
+    # Both arrays are bound once, so that the work is in proportion to the lines.
+    both = F.struct(lines.alias("lines"), F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone").alias("kept"))
+    kept = F.transform(F.array(both), lambda b: F.transform(b["kept"], lambda i: F.get(b["lines"], i)))[0]
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return joined.withColumn("_text", text).where("_gone is null or trim(_text) <> ''").select(
         *[F.col("_text").alias("text") if c == "text" else docs[c] for c in docs.columns])
