@@ -36,7 +36,7 @@ def test_a_batch_stopped_before_its_commit_is_replayed_whole(spark, small, tmp_p
     class Stopped(Exception):
         pass
 
-    def stop(*_):
+    def stop(**_):
         raise Stopped
 
     store.tables.commit = stop
