@@ -72,6 +72,11 @@ def predecessor_closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
                       F.col("Level").cast("int").alias("Level"))
 
 
+def closure_edges(closure: DataFrame) -> DataFrame:
+    """The edges (urn, link_urn) that :func:`predecessor_closure` was built from."""
+    return closure.where("hops = 1").select(F.col("LinkURN").alias("urn"), F.col("URN").alias("link_urn"))
+
+
 def chain_ends(edges: DataFrame) -> DataFrame:
     """Every school with a successor (``urn``), the last school of its chain (``end``) and the number of
     edges between them (``hops``). Raises :class:`CycleError` on a cycle, self-links included.

@@ -308,6 +308,6 @@ def release_columns(raw_ids: bool = False) -> list[Column]:
 
 def release_order() -> Column:
     """Input order of a release row: monthly before historical, then file name by code point, the
-    sheet's position in its workbook, and row number."""
-    return F.struct(F.col("_hist").alias("hist"), F.col("_file_name").alias("file"),
+    sheet's position in its workbook, and row number. Workbooks that the manifest lacks follow the others."""
+    return F.struct(F.col("_hist").alias("hist"), F.coalesce("_file_name", F.lit(chr(0x10FFFF))).alias("file"),
                     F.col("_sheet_pos").alias("sheet"), F.col("row_number").alias("row"))

@@ -26,7 +26,8 @@ def in_force(history: DataFrame, days: DataFrame) -> DataFrame:
     Both tables are merged in date order and each day takes the last row before it, so a school's days and
     rows are never paired. Give each day once."""
     rows = history.where("publication_date is not null").select(
-        "urn", F.col("publication_date").alias("day"), (-F.col("history_order")).alias("turn"), F.struct("inspection_id").alias("row"))
+        "urn", F.col("publication_date").alias("day"), (-F.col("history_order")).alias("turn"),
+        F.struct("inspection_id", "inspection_urn", "publication_date", "overall_effectiveness").alias("row"))
     both = rows.unionByName(days.select("urn", "day", F.lit(1).alias("turn")), allowMissingColumns=True)
     last = F.last("row", ignorenulls=True).over(Window.partitionBy("urn").orderBy("day", "turn"))
     return both.withColumn("found", last).where("turn = 1").select("urn", "day", "found")

@@ -122,7 +122,6 @@ def current_school_history(spark: SparkSession, root: str) -> DataFrame:
     """Each school's history rows keyed by its current school, predecessors' rows included."""
     inp = HistoryInputs(spark, root)
     hist = history_table(inp)
-    edges = inp.closure.where("hops = 1").select(F.col("LinkURN").alias("urn"), F.col("URN").alias("link_urn"))
-    current = G.resolve_current_id(inp.register, G.chain_ends(edges))
+    current = G.resolve_current_id(inp.register, G.chain_ends(G.closure_edges(inp.closure)))
     return hist.join(current.select("urn", "current_urn"), "urn").select(
         "current_urn", "urn", "inspection_id", "publication_date", "overall_effectiveness", "history_order")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineagebook.operators import lineage as G
@@ -166,6 +166,24 @@ def rule_audit(links: DataFrame, register: DataFrame) -> DataFrame:
                     F.col("rows_dropped").cast("bigint")))
 
 
+STAGES = ("reconcile_links", *(name for name, _ in L.EDGE_RULES))
+
+
+def last_stage_reached(links: DataFrame, register: DataFrame) -> DataFrame:
+    """Each reconciled pair (urn, link_urn) with ``stage``, the place in :data:`STAGES` of the last one that kept it."""
+    rows = cut_lineage(L.enrich_links(L.reconcile_links(L.conform_links(links)), L.conform_register(register)))
+    kept = rows.select("urn", "link_urn", F.lit(0).alias("stage"))
+    for i, (_, rule) in enumerate(L.EDGE_RULES, start=1):
+        rows = rule(rows)
+        kept = kept.unionByName(rows.select("urn", "link_urn", F.lit(i).alias("stage")))
+    return kept.groupBy("urn", "link_urn").agg(F.max("stage").alias("stage"))
+
+
+def next_stage(stage: Column) -> Column:
+    """The name of the stage that dropped a pair last kept by ``stage``; NULL stands for a pair never reconciled."""
+    return F.get(F.array(*map(F.lit, STAGES)), F.coalesce(stage + 1, F.lit(0)))
+
+
 def orphan_links(spark: SparkSession, root: str) -> DataFrame:
     """Stated links naming a school missing from the register (NULL target counts as missing)."""
     t = _tables(spark, root)
