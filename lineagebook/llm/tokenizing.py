@@ -12,13 +12,18 @@ import os
 import re
 import zlib
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 VOCABULARY = "word_bpe_49k.json"
-_LETTERS = re.compile("([a-zA-ZÀ-ÖØ-öø-ÿ]+)[,.]?").fullmatch
+# Words of Latin letters, and behind them ASCII punctuation without apostrophes, which may belong to the letters.
+_LATIN = "[a-zA-ZÀ-ÖØ-öø-ÿ]+"
+_MARKS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c != "'")
+_PLAIN = f"^{_LATIN}[{re.escape(_MARKS)}]*$"
+_letters = re.compile(_LATIN).fullmatch
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -45,11 +50,11 @@ def ids_crc32(ids: np.ndarray) -> int:
 
 
 class WordEncoder:
-    """Encodes string arrays word by word, remembering up to ``max_words`` distinct words.
+    """Encodes string arrays word by word, remembering about ``max_words`` distinct words.
 
-    Words of Latin letters, with at most one comma or full stop behind them, need no Unicode
-    normalisation beyond lower case; they share the ids of their lower-case letters, which the
-    library's model encodes directly. All other words go through the whole tokenizer."""
+    Latin letters need no Unicode normalisation beyond lower case, and punctuation behind them is a piece of its own.
+    So such words are put together from the ids of their lower-case letters, which the library's model encodes
+    directly, and of their punctuation; only these parts are remembered. Other words go through the whole tokenizer."""
 
     def __init__(self, path: str, max_words: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -61,56 +66,64 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
-        self.stops = {c: vocabulary[f"{c}</w>"] for c in ",."}
         self.max_words = max_words
-        self._forget()
+        self.index = {"": 0}  # each word's row in the arrays below, in order
+        self.ids = np.zeros(0, np.uint32)
+        self.starts, self.lengths, self.uses = np.zeros((3, 1), np.int64)
 
     def _forget(self) -> None:
-        self.index: dict[str, int] = {}
-        self.ids = np.zeros(0, np.uint32)
-        self.starts = np.zeros(0, np.int64)
-        self.lengths = np.zeros(0, np.int64)
+        """Keep the quarter of ``max_words`` that most steps have used."""
+        kept = np.union1d([0], np.argsort(-self.uses, kind="stable")[:self.max_words // 4])
+        words = list(self.index)
+        self.index = {words[row]: i for i, row in enumerate(kept.tolist())}
+        self.ids = self.ids[ranges(self.starts[kept], self.lengths[kept])]
+        self.lengths, self.uses = self.lengths[kept], self.uses[kept] // 2
+        self.starts = np.cumsum(self.lengths) - self.lengths
 
     def _add(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
         self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
+        self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int64)])
         self.ids = np.concatenate([self.ids, ids])
 
     def _learn(self, words: list[str]) -> None:
-        found = [_LETTERS(w) for w in words]
-        stems = [m[1].lower() if m else "" for m in found]
-        new = [s for s in dict.fromkeys(stems) if s and s not in self.index]
+        letters = [bool(_letters(w)) for w in words]
+        stems, other = list(compress(words, letters)), [w for w, is_stem in zip(words, letters) if not is_stem]
         runs = self.letters.encode_batch_fast(
-            [" ".join(new[i:i + 2000]) for i in range(0, len(new), 2000)], add_special_tokens=False)
+            [" ".join(stems[i:i + 2000]) for i in range(0, len(stems), 2000)], add_special_tokens=False)
         ids = np.concatenate([np.zeros(0, np.uint32), *(np.asarray(e.ids, np.uint32) for e in runs)])
-        self._add(new, ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1))
-        same = [(w, self.index[s], self.stops.get(w[-1], 0)) for w, s in zip(words, stems)
-                if s and w not in self.index]
-        if same:
-            forms, rows, stops = zip(*same)
-            rows, stops = np.array(rows), np.array(stops, np.uint32)
-            lengths = self.lengths[rows] + (stops > 0)
-            ids = self.ids[np.minimum(ranges(self.starts[rows], lengths), len(self.ids) - 1)]
-            ids[(np.cumsum(lengths) - 1)[stops > 0]] = stops[stops > 0]
-            self._add(list(forms), ids, lengths)
-        other = [w for w, m in zip(words, found) if not m]
+        self._add(stems, ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1))
         ids = [np.asarray(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(other, add_special_tokens=False)]
         self._add(other, np.concatenate([np.zeros(0, np.uint32), *ids]), np.array([len(x) for x in ids], np.int64))
 
+    def _rows(self, words: pa.Array) -> np.ndarray:
+        """The row of each of ``words``; new ones are learned."""
+        words = words.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if new := [w for w in distinct if w not in self.index]:
+            self._learn(new)
+        rows = np.fromiter(map(self.index.__getitem__, distinct), np.int64, len(distinct))
+        self.uses[rows] += 1
+        return rows[words.indices.to_numpy()]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in order and the n + 1 bounds between texts; null counts as empty."""
         texts = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), "\n", " ")
         parts = pc.split_pattern(texts, " ")
         words = parts.flatten().dictionary_encode()
-        known = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.index) > self.max_words:
             self._forget()
-        if new := [w for w in known if w not in self.index]:
-            self._learn(new)
-        rows = np.fromiter(map(self.index.__getitem__, known), np.int64, len(known))[words.indices.to_numpy()]
+        distinct = words.dictionary
+        plain, lower = pc.match_substring_regex(distinct, _PLAIN), pc.utf8_lower(distinct)
+        stems = pc.if_else(plain, pc.utf8_rtrim(lower, _MARKS), distinct)
+        marks = pc.if_else(plain, pc.replace_substring_regex(lower, f"^{_LATIN}", ""), "")
+        rows = np.stack([self._rows(stems), self._rows(marks)], 1)
         lengths = self.lengths[rows]
-        ids = self.ids[ranges(self.starts[rows], lengths)]
+        ids = self.ids[ranges(self.starts[rows].ravel(), lengths.ravel())]  # of the distinct words
+        lengths = lengths.sum(1)
+        starts, of = np.cumsum(lengths) - lengths, words.indices.to_numpy()
+        ids, lengths = ids[ranges(starts[of], lengths[of])], lengths[of]
         bounds = np.asarray(parts.offsets) - parts.offsets[0].as_py()
         return ids, np.concatenate(([0], np.cumsum(lengths)))[bounds]
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from lineagebook.llm import packing, token_counts, token_files
-from lineagebook.llm.tokenizing import vocabulary_path, word_encoder
+from lineagebook.llm.tokenizing import WordEncoder, vocabulary_path, word_encoder
 
 PARTS = ["a", "B", "é", "é", " ", "\n", "\t", "\xa0", "1", "'s", "'ll", "...", ",", "<|endoftext|>", "<|", "Σ", "İ", "ß",
          "中", "👍", "ing", "the", "_", "\x00", "thereabouts"]
@@ -91,3 +91,14 @@ def test_packing_and_counts_of_odd_rows(odd_docs, no_docs, library):
     assert sorted(c.n_tokens for c in counts) == sorted(n - 1 for n in want)
     assert packing.packed_pieces(no_docs, vocabulary_path()).isEmpty()
     assert token_counts.count_tokens(no_docs, vocabulary_path()).isEmpty()
+
+
+def test_words_in_parts_equal_the_library_also_after_forgetting():
+    encoder = WordEncoder(vocabulary_path(), max_words=200)
+    pieces = ["ab", "École", "STRASSE", "straße", "×", "µ", "'s", "don't", "...", ",", "'", "“", "3", "½", "中文", "<|endoftext|>", "é", "_", "\t", "\n", " ", " "]
+    draw = random.Random(3)
+    for _ in range(40):
+        texts = ["".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(40)] + [None]
+        ids, bounds = encoder.encode(pa.array(texts))
+        library = encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [e.ids for e in library]
