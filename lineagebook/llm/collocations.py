@@ -30,7 +30,7 @@ from lineagebook.sources.tables import read_table
 
 SUPPORT = 10
 SHARDS = 4
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 12 << 20
 COUNT_BITS = 40  # of a count within a block
 BREAK = "\n"  # stands for whatever ends a piece; no word holds it
 
