@@ -99,8 +99,7 @@ def schema_drift_timeline(spark: SparkSession, root: str) -> DataFrame:
 def release_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per landed workbook: its data sheets, data rows, and rows repeating an earlier row exactly.
 
-    Repeats are counted by grouping a sheet's rows on their cell lists (partial aggregation
-    first), so no sheet's rows are compared pairwise."""
+    Rows are grouped by the SHA-256 of their sheet and cells, which is a fraction of the row itself."""
     t = Tables(spark, root)
     names = H.data_sheet_names()
     sheets = S.list_sheets(t.release_files())
@@ -108,7 +107,8 @@ def release_profile(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("sheet_name").isin(*names)).cast("int").alias("data_sheets"))
     rows = t.sheet_rows().where((F.col("row_number") >= config.FIRST_DATA_ROW)
                                 & F.col("sheet_name").isin(*names))
-    per_cells = rows.groupBy("file_id", "sheet_name", "cells").agg(F.count("*").alias("_n"))
+    digest = F.unhex(F.sha2(F.to_json(F.struct("sheet_name", "cells")), 256))
+    per_cells = rows.groupBy("file_id", digest.alias("_row")).agg(F.count("*").alias("_n"))
     per_file = per_cells.groupBy("file_id").agg(
         F.sum("_n").alias("n_data_rows"), F.sum(F.col("_n") - 1).alias("n_repeated_rows"))
     files = t.release_files().select("file_id").distinct()
