@@ -13,12 +13,14 @@ projection, with no per-file branches in the plan.
 from __future__ import annotations
 
 import copy
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineagebook import config
 from lineagebook.functions.columns import clean_name, release_date
+from lineagebook.operators.ranking import sequence_within
 from lineagebook.session import cut_lineage
 
 SHEET_KEY = ("file_id", "sheet_name")
@@ -238,15 +240,44 @@ class ReleaseLayouts:
             self._layouts = out
         return out
 
-    def data_rows(self, monthly: bool = True, historical: bool = True) -> DataFrame:
-        """Data rows (row 3 on) of the data sheets, each with its sheet's layout columns."""
+    def _listed_rows(self, monthly: bool, historical: bool) -> DataFrame:
         names = data_sheet_names(monthly, historical)
         rows = self.sheet_rows.where((F.col("row_number") >= config.FIRST_DATA_ROW)
                                      & F.col("sheet_name").isin(*names))
         if self.spread:
             rows = rows.repartition(self.spread, "file_id", "sheet_name", "row_number")
+        return rows
+
+    def data_rows(self, monthly: bool = True, historical: bool = True) -> DataFrame:
+        """Data rows (row 3 on) of the data sheets, each with its sheet's layout columns."""
         # The layouts are read back from files, so Spark knows their size and picks the join by it.
-        return rows.join(self.layouts(monthly, historical), list(SHEET_KEY))
+        return self._listed_rows(monthly, historical).join(self.layouts(monthly, historical), list(SHEET_KEY))
+
+    def distinct_data_rows(self, monthly: bool = True, historical: bool = True, rows_first: bool = False) -> DataFrame:
+        """:meth:`data_rows` without repeats: of all rows with the same canonical cells only the first in input order
+        (with ``rows_first``, a file's rows come in order of their numbers, whatever the sheet). ``cells`` holds the canonical
+        cells alone.
+
+        Every month lists most inspections again, so few rows are left to be typed and compared. A row's place in the order
+        is one number, which lets Spark collapse the repeats in a hash table instead of sorting all rows."""
+        order = [F.col("_hist"), F.coalesce("_file_name", F.lit(chr(0x10FFFF))), F.col("_sheet_pos")]
+        tied = Window.partitionBy(*order[:2 if rows_first else 3])
+        sheets = cut_lineage(sequence_within(self.layouts(monthly, historical), [], order + [F.col(k) for k in SHEET_KEY], "_sheet").select(
+            "*", F.min("_sheet").over(tied).alias("_group"),
+            F.transform("_layout", lambda p, i: F.when(p.isNotNull(), i + 1)).alias("_canonical")))
+        within = F.shiftleft(F.col("row_number").cast("bigint"), 32) + F.col("_sheet")
+        size = F.lit(Decimal(10) ** 19)  # more than any place within a group
+        rows = self._listed_rows(monthly, historical).join(
+            sheets.select(*SHEET_KEY, "_hist", "_layout", "_canonical", "_group", "_sheet"), list(SHEET_KEY))
+        first = rows.select(
+            "_hist", F.col("_canonical").alias("_layout"),
+            F.transform("_layout", lambda p: F.try_element_at(F.col("cells"), p)).alias("cells"),
+            (F.col("_group").cast("decimal(10,0)") * size + within.cast("decimal(19,0)")).alias("_place"),
+        ).groupBy("_hist", "_layout", "cells").agg((F.min("_place") % size).cast("bigint").alias("_place"))
+        return first.select(
+            "_layout", "cells", F.shiftright("_place", 32).cast("int").alias("row_number"),
+            F.col("_place").bitwiseAND(F.lit(2 ** 32 - 1)).cast("int").alias("_sheet"),
+        ).join(sheets.select("_sheet", *SHEET_KEY, "_hist", "_file_name", "_sheet_pos"), "_sheet").drop("_sheet")
 
 
 def _position(name: str) -> Column:

@@ -29,14 +29,18 @@ def layouts_for(spark: SparkSession, root: str, files: DataFrame | None = None)
 def release_rows(layouts: ReleaseLayouts, monthly: bool = True, historical: bool = True,
                  raw_ids: bool = False) -> DataFrame:
     """Data rows in canonical typed columns, with ``_hist`` and input order ``_ord``."""
-    rows = layouts.data_rows(monthly, historical)
+    return typed_rows(layouts.data_rows(monthly, historical), raw_ids)
+
+
+def typed_rows(rows: DataFrame, raw_ids: bool = False) -> DataFrame:
     raw = rows.select(*KEY, "_hist", release_order().alias(ORD), *raw_release_cells())
     return raw.select(*KEY, *release_columns(raw_ids), "_hist", ORD)
 
 
-def cleaned_rows(layouts: ReleaseLayouts) -> DataFrame:
-    """Monthly and historical rows after key, id, label, date and sentinel cleaning, scored."""
-    rows = C.drop_missing_keys(release_rows(layouts))
+def cleaned_rows(layouts: ReleaseLayouts, distinct: bool = False) -> DataFrame:
+    """Monthly and historical rows after key, id, label, date and sentinel cleaning, scored. With ``distinct``,
+    rows that repeat an earlier one are left out."""
+    rows = C.drop_missing_keys(typed_rows(layouts.distinct_data_rows() if distinct else layouts.data_rows()))
     monthly = ~F.col("_hist")
     rows = rows.withColumns({
         "inspection_id": F.when(monthly, C.prefixed(F.col("inspection_id"))).otherwise(F.col("inspection_id")),
@@ -50,11 +54,11 @@ def cleaned_rows(layouts: ReleaseLayouts) -> DataFrame:
 def clean_inspections(layouts: ReleaseLayouts, check: bool = True) -> DataFrame:
     """The clean inspection table with its internal ``_ord`` and ``rating_sum`` columns.
 
-    Exact repeats need no separate pass: they share a score, so the best-row choice already
-    keeps the first of them."""
+    Exact repeats share a score, so the best-row choice would keep the first of them; they are
+    left out before that, while they are still text."""
     if check:
         layouts.check_mapped()
-    rows = cleaned_rows(layouts).select(*RELEASE_NAMES, "rating_sum", ORD)
+    rows = cleaned_rows(layouts, distinct=True).select(*RELEASE_NAMES, "rating_sum", ORD)
     best = D.best_per_date(D.best_per_inspection(rows))
     return best.withColumnsRenamed(dict(config.AT_TIME_RENAMES))
 
@@ -138,7 +142,7 @@ def best_per_inspection(spark: SparkSession, root: str) -> DataFrame:
     """One best-scored row per school and inspection across all releases."""
     lay = layouts_for(spark, root)
     lay.check_mapped()
-    rows = cleaned_rows(lay).select(*RELEASE_NAMES, "rating_sum", ORD)
+    rows = cleaned_rows(lay, distinct=True).select(*RELEASE_NAMES, "rating_sum", ORD)
     return D.best_per_inspection(rows).withColumnsRenamed(dict(config.AT_TIME_RENAMES)).select(*CLEAN_COLUMNS)
 
 

@@ -84,6 +84,22 @@ def test_clean_rows(spark):
     assert clean[(100, "ITS9000001")]["x16_to_19_study_programmes_where_applicable"] == 9
 
 
+def test_repeated_rows_collapse_to_the_first_before_typing(spark):
+    # Made-up inspections: "late" lists row 4 of "early" again under other headers and in another place.
+    row = ["100", "8001", "Oak", "10000001", "Section 5 inspection", "43000", "2", "", "0", "2", "2", "3", "2", "2"]
+    other = ["101", *row[1:]]
+    moved = [*HEAD_A[:2], *HEAD_A[3:], HEAD_A[2]]
+    rows = (sheet(1, "School level data", moved, [[*row[:2], *row[3:], "Oak renamed"]])
+            + sheet(2, "School level data", HEAD_A, [other, row, row]))
+    files = manifest(spark, [(1, "late.xlsx", dt.date(2016, 2, 1), ["School level data"]),
+                             (2, "early.xlsx", dt.date(2016, 1, 1), ["School level data"])])
+    lay = ReleaseLayouts(sheets(spark, rows), files)
+    for rows_first in (False, True):
+        got = lay.distinct_data_rows(rows_first=rows_first)
+        assert sorted((r["file_id"], r["row_number"]) for r in got.collect()) == [(2, 3), (2, 4)]
+    assert lay.data_rows().count() == 4
+
+
 def test_best_row_ties_follow_input_order(spark):
     from lineagebook.operators.dedup import best_per_inspection
     rows = spark.createDataFrame(
