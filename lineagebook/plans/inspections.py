@@ -134,7 +134,7 @@ def distinct_rows(spark: SparkSession, root: str) -> DataFrame:
     lay.check_mapped()
     # Here a file's rows come in order of their numbers, whatever the sheet.
     order = F.struct(F.col(ORD)["file"], "row_number", F.col(ORD)["sheet"]).alias(ORD)
-    rows = release_rows(lay, historical=False).select(*KEY, *RELEASE_NAMES, order)
+    rows = typed_rows(lay.distinct_data_rows(historical=False, rows_first=True)).select(*KEY, *RELEASE_NAMES, order)
     return D.distinct_rows(rows, RELEASE_NAMES).select(*KEY, *RELEASE_NAMES)
 
 
