@@ -126,9 +126,9 @@ class CleanInspectionStore:
         new_landings = landings if ingested is None else landings.join(ingested, "file_id", "left_anti")
         manifest = new_landings.select("file_id", "url", "file_name", "area_code", "release_month",
                                        "sheet_names", "landed_at")
-        # The batch's own file ids as a plain filter, so that the scan skips all other files' rows.
-        ids = [r["file_id"] for r in manifest.select("file_id").distinct().collect()]
-        sheet_rows = self.sheet_rows.where(F.col("file_id").isin(ids))
+        # The span of the batch's file ids as a plain filter, so that the scan skips most other files' rows; the layouts drop the rest.
+        ids = manifest.agg(F.min("file_id").alias("first"), F.max("file_id").alias("last")).first()
+        sheet_rows = self.sheet_rows.where(F.col("file_id").between(ids["first"], ids["last"]))
         lay = ReleaseLayouts(sheet_rows, manifest, files=manifest, keep_rule="known")
         bad = lay.unmapped().select("file_id", "file_name").distinct().collect()
         if bad:
