@@ -164,27 +164,28 @@ class CleanInspectionStore:
 
         The label follows the latest inspection date of the clean table, which equals the latest
         date among best rows per (urn, inspection_id). After landing j only keys with new rows
-        can differ from the state before the batch, so those keys' best rows are expanded over
-        the batch's landing indices, and all other keys contribute one constant maximum."""
+        can differ from the state before the batch; all other keys contribute one constant maximum.
+        A key's date stands from one landing to the next that changes it. Dates that stand to the end of
+        the batch make a running maximum; of the others only those above it are followed landing by landing."""
         key = ["urn", "inspection_id"]
-        n = indexed.count()
         touched = rows.select(*key).distinct()
-        if old_state is None:
-            base_max = None
-            before = rows.limit(0)
-        else:
-            untouched = old_state.join(touched, key, "left_anti")
-            base_max = untouched.agg(F.max("inspection_date")).first()[0]
-            before = old_state.join(touched, key, "left_semi").withColumn("_li", F.lit(0))
-        cands = before.select(*key, "inspection_date", D.score_order().alias("_s"), "_li").unionByName(
-            rows.select(*key, "inspection_date", D.score_order().alias("_s"), "_li"))
-        per_step = cands.groupBy(*key, "_li").agg(F.min_by("inspection_date", "_s").alias("_d"),
-                                                 F.min("_s").alias("_s"))
-        spread = per_step.select(*key, "_d", "_s", F.explode(F.sequence(F.col("_li"), F.lit(n))).alias("_j"))
-        best = spread.groupBy(*key, "_j").agg(F.min_by("_d", "_s").alias("_d"))
-        step_max = best.groupBy("_j").agg(F.max("_d").alias("_d"))
-        steps = indexed.select(F.col("_li").alias("_j"), "landed_at").join(step_max, "_j", "left") \
-            .select("_j", "landed_at", F.greatest("_d", F.lit(base_max).cast("date")).alias("_max"))
+        columns = [*key, "inspection_date", D.score_order().alias("_s"), "_li"]
+        listed, base_max = rows.select(*columns), None
+        if old_state is not None:
+            base_max = old_state.join(touched, key, "left_anti").agg(F.max("inspection_date")).first()[0]
+            listed = listed.unionByName(old_state.join(touched, key, "left_semi").withColumn("_li", F.lit(1)).select(*columns))
+        by_landing = Window.partitionBy(*key).orderBy("_li")
+        best = listed.groupBy(*key, "_li").agg(F.min(F.struct("_s", "inspection_date")).alias("_b")).select(
+            *key, "_li", F.min("_b").over(by_landing)["inspection_date"].alias("_d"))
+        turns = best.withColumn("_was", F.lag("_d").over(by_landing)).where(~F.col("_d").eqNullSafe(F.col("_was")))
+        spans = cut_lineage(turns.withColumn("_end", F.lead("_li").over(by_landing)).groupBy("_li", "_end").agg(F.max("_d").alias("_d")))
+        lasting = spans.where("_end is null").select(F.col("_li").alias("_j"), "_d")
+        steps = cut_lineage(indexed.select(F.col("_li").alias("_j"), "landed_at").join(lasting, "_j", "left").select(
+            "_j", "landed_at", F.greatest(F.max("_d").over(Window.orderBy("_j")), F.lit(base_max).cast("date")).alias("_lasting")))
+        brief = spans.where("_end is not null").join(steps.select(F.col("_j").alias("_li"), "_lasting"), "_li").where(
+            F.col("_lasting").isNull() | (F.col("_d") > F.col("_lasting")))
+        brief = brief.select("_d", F.explode(F.sequence("_li", F.col("_end") - 1)).alias("_j")).groupBy("_j").agg(F.max("_d").alias("_d"))
+        steps = steps.join(brief, "_j", "left").select("_j", "landed_at", F.greatest("_lasting", "_d").alias("_max"))
         labelled = steps.where(F.col("_max").isNotNull()).select(
             "_j", "landed_at", month_label(F.col("_max")).alias("label"))
         first = labelled.groupBy("label").agg(F.min_by("landed_at", "_j").alias("first_seen_at"))
