@@ -52,8 +52,13 @@ def header_cells(sheet_rows: DataFrame, sheet_names: tuple[str, ...]) -> DataFra
 
 def clean_names(headers: DataFrame) -> DataFrame:
     """Add ``column_name``, the clean snake_case name; a name repeated within one header row gets
-    ``_2``, ``_3`` ... in position order."""
-    base = headers.withColumn("_base", clean_name(F.col("raw_header")))
+    ``_2``, ``_3`` ... in position order.
+
+    Releases share their header texts, so each text is cleaned once and not once per sheet."""
+    headers = cut_lineage(headers)
+    text = F.coalesce("raw_header", F.lit(""))
+    names = headers.select(text.alias("_text")).distinct().select("_text", clean_name(F.col("_text")).alias("_base"))
+    base = headers.join(names, text == F.col("_text"))
     w = Window.partitionBy("file_id", "sheet_name", "_base").orderBy("column_position")
     n = F.row_number().over(w)
     return base.select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from builders import HEAD_A, HEAD_C, HEAD_H, manifest, sheet, sheets
 from lineagebook.functions.columns import clean_name
+from lineagebook.operators import schema
 from lineagebook.operators.schema import ReleaseLayouts, UnmappedColumnError
 from lineagebook.plans.inspections import clean_inspections, release_rows
 
@@ -23,6 +24,14 @@ def test_clean_name(spark, raw, clean):
     assert got == clean
 
 
+def test_each_header_text_is_cleaned_once(spark, monkeypatch):
+    # A name that differs at every call shows how often a text was cleaned.
+    monkeypatch.setattr(schema, "clean_name", lambda c: F.concat(c, F.uuid()))
+    rows = [r for i in range(5) for r in sheet(i, "School level data", ["URN", "Oak", None], [])]
+    got = schema.clean_names(schema.header_cells(sheets(spark, rows), ("School level data",))).collect()
+    assert len(got) == 15 and len({r["column_name"] for r in got}) == 3
+
+
 def two_layouts(spark, extra_header=None):
     a_rows = [["100", "8001", "Oak", "10000001", "Section 5 inspection", "43000", "2", "", "0", "2", "2", "3", "2",
                "2"],
