@@ -25,6 +25,7 @@ from lineagebook.session import cut_lineage
 
 SHEET_KEY = ("file_id", "sheet_name")
 RELEASE_NAMES = [n for n, _ in config.RELEASE_COLUMNS]
+SEPARATOR = "\x1f"  # between the cells of a row that is one text
 
 
 class UnmappedColumnError(ValueError):
@@ -264,25 +265,29 @@ class ReleaseLayouts:
         cells alone.
 
         Every month lists most inspections again, so few rows are left to be typed and compared. A row's place in the order
-        is one number, which lets Spark collapse the repeats in a hash table instead of sorting all rows."""
+        is one number, which lets Spark collapse the repeats in a hash table instead of sorting all rows. To keep that table
+        small, a row's cells are one text there (an absent cell is an empty one) and its layout is the number of a sheet that
+        has it; only rows with the separator inside a cell keep their cells apart."""
         order = [F.col("_hist"), F.coalesce("_file_name", F.lit(chr(0x10FFFF))), F.col("_sheet_pos")]
         tied = Window.partitionBy(*order[:2 if rows_first else 3])
         sheets = cut_lineage(sequence_within(self.layouts(monthly, historical), [], order + [F.col(k) for k in SHEET_KEY], "_sheet").select(
             "*", F.min("_sheet").over(tied).alias("_group"),
-            F.transform("_layout", lambda p, i: F.when(p.isNotNull(), i + 1)).alias("_canonical")))
+            F.transform("_layout", lambda p, i: F.when(p.isNotNull(), i + 1)).alias("_canonical"),
+        ).withColumn("_kind", F.min("_sheet").over(Window.partitionBy("_hist", "_canonical"))))
         within = F.shiftleft(F.col("row_number").cast("bigint"), 32) + F.col("_sheet")
         size = F.lit(Decimal(10) ** 19)  # more than any place within a group
         rows = self._listed_rows(monthly, historical).join(
-            sheets.select(*SHEET_KEY, "_hist", "_layout", "_canonical", "_group", "_sheet"), list(SHEET_KEY))
-        first = rows.select(
-            "_hist", F.col("_canonical").alias("_layout"),
-            F.transform("_layout", lambda p: F.try_element_at(F.col("cells"), p)).alias("cells"),
-            (F.col("_group").cast("decimal(10,0)") * size + within.cast("decimal(19,0)")).alias("_place"),
-        ).groupBy("_hist", "_layout", "cells").agg((F.min("_place") % size).cast("bigint").alias("_place"))
+            sheets.select(*SHEET_KEY, "_layout", "_kind", "_group", "_sheet"), list(SHEET_KEY)).select(
+            "_kind", F.transform("_layout", lambda p: F.coalesce(F.try_element_at(F.col("cells"), p), F.lit(""))).alias("_cells"),
+            (F.col("_group").cast("decimal(10,0)") * size + within.cast("decimal(19,0)")).alias("_place"))
+        texts = rows.select("_kind", "_cells", F.array_join("_cells", SEPARATOR).alias("_text"), "_place")
+        apart = F.substring_index("_text", SEPARATOR, len(RELEASE_NAMES)) != F.col("_text")
+        first = texts.select("_kind", "_text", F.when(apart, F.col("_cells")).alias("_apart"), "_place").groupBy(
+            "_kind", "_text", "_apart").agg((F.min("_place") % size).cast("bigint").alias("_place"))
         return first.select(
-            "_layout", "cells", F.shiftright("_place", 32).cast("int").alias("row_number"),
+            F.coalesce("_apart", F.split("_text", SEPARATOR)).alias("cells"), F.shiftright("_place", 32).cast("int").alias("row_number"),
             F.col("_place").bitwiseAND(F.lit(2 ** 32 - 1)).cast("int").alias("_sheet"),
-        ).join(sheets.select("_sheet", *SHEET_KEY, "_hist", "_file_name", "_sheet_pos"), "_sheet").drop("_sheet")
+        ).join(sheets.select("_sheet", *SHEET_KEY, "_hist", F.col("_canonical").alias("_layout"), "_file_name", "_sheet_pos"), "_sheet").drop("_sheet")
 
 
 def _position(name: str) -> Column:

@@ -11,7 +11,7 @@ from builders import HEAD_A, HEAD_C, HEAD_H, manifest, sheet, sheets
 from lineagebook.functions.columns import clean_name
 from lineagebook.operators import schema
 from lineagebook.operators.schema import ReleaseLayouts, UnmappedColumnError
-from lineagebook.plans.inspections import clean_inspections, release_rows
+from lineagebook.plans.inspections import clean_inspections, release_rows, typed_rows
 
 @pytest.mark.parametrize("raw,clean", [
     ("LinkURN", "link_urn"), ("EstablishmentStatus (code)", "establishment_status_code"),
@@ -109,6 +109,20 @@ def test_repeated_rows_collapse_to_the_first_before_typing(spark):
     assert lay.data_rows().count() == 4
 
 
+def test_absent_and_empty_cells_repeat_each_other(spark):
+    # Made-up rows: the second ends early instead of with an empty cell. The last two have a separator inside a cell, so
+    # that their cells read the same in one piece.
+    row = ["100", "8001", "Oak", "10000001", "S5", "43000", "2", "", "0", "2", "2", "3", "2"]
+    split = lambda kind, day: [*row[:4], kind, day, *row[6:]]
+    rows = [[*row, ""], row, split("S5\x1f43000", "1"), split("S5", "43000\x1f1")]
+    files = manifest(spark, [(1, "a.xlsx", dt.date(2016, 1, 1), ["School level data"])])
+    lay = ReleaseLayouts(sheets(spark, sheet(1, "School level data", HEAD_A, rows)), files)
+    got = {r["row_number"]: r for r in typed_rows(lay.distinct_data_rows()).collect()}
+    assert sorted(got) == [3, 5, 6]
+    assert got[5]["inspection_type"] == "S5\x1f43000" and got[6]["inspection_type"] == "S5"
+    assert got[3]["inspection_date"] == dt.date(2017, 9, 22) and got[3]["category"] is None
+
+
 def test_best_row_ties_follow_input_order(spark):
     from lineagebook.operators.dedup import best_per_inspection
     rows = spark.createDataFrame(
