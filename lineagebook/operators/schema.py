@@ -314,8 +314,24 @@ def raw_release_cells() -> list[Column]:
             + [_present(n).alias("_p_" + n) for n in names])
 
 
+def typed_cells() -> list[Column]:
+    """Second step: all whole-number cells as one array ``_numbers`` and all date cells as ``_dates``, each in the order
+    of :data:`config.RELEASE_COLUMNS`, beside the text cells and the ``_p_`` columns.
+
+    A loop over the cells keeps the generated code short. Converted column by column, they make one method that is too
+    long for the JVM to compile, and every row is then interpreted, three times as slow."""
+    of = lambda kinds: F.array(*[F.col("_c_" + n) for n in names_of(*kinds)])
+    return ([F.transform(of(("int", "bigint")), lambda c: c.try_cast("bigint")).alias("_numbers"),
+             F.transform(of(("date",)), release_date).alias("_dates")]
+            + [F.col("_c_" + n) for n in names_of("string")] + [F.col("_p_" + n) for n in RELEASE_NAMES])
+
+
+def names_of(*types: str) -> list[str]:
+    return [n for n, t in config.RELEASE_COLUMNS if t in types]
+
+
 def release_columns(raw_ids: bool = False) -> list[Column]:
-    """Second step: the canonical typed columns from the ``raw_release_cells`` columns.
+    """Last step: the canonical typed columns from the :func:`typed_cells`.
 
     Absent ``publication_date`` copies ``inspection_date``; absent scored grades are 9, absent
     safeguarding ``'9'``, absent at-time identifiers NULL; a present column keeps its NULLs.
@@ -323,15 +339,12 @@ def release_columns(raw_ids: bool = False) -> list[Column]:
     ``raw_ids``; monthly ids keep their text here."""
     types = dict(config.RELEASE_COLUMNS)
     out: dict[str, Column] = {}
-    for name, dtype in config.RELEASE_COLUMNS:
-        cell = F.col("_c_" + name)
-        if dtype in ("int", "bigint"):
-            val = cell.try_cast(dtype)
-        elif dtype == "date":
-            val = release_date(cell)
-        else:
-            val = cell
-        out[name] = val
+    for i, name in enumerate(names_of("int", "bigint")):
+        out[name] = F.col("_numbers").getItem(i).try_cast(types[name])
+    for i, name in enumerate(names_of("date")):
+        out[name] = F.col("_dates").getItem(i)
+    for name in names_of("string"):
+        out[name] = F.col("_c_" + name)
     hist_id = F.concat(F.lit(config.INSPECTION_ID_PREFIX),
                        F.coalesce(F.col("_c_inspection_id").try_cast("bigint").cast("string"),
                                   F.lit(config.MISSING_NUMBER_TEXT)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lineagebook import config
 from lineagebook.operators import cleaning as C
 from lineagebook.operators import dedup as D
-from lineagebook.operators.schema import ReleaseLayouts, raw_release_cells, release_columns, release_order
+from lineagebook.operators.schema import ReleaseLayouts, raw_release_cells, release_columns, release_order, typed_cells
 from lineagebook.sources.tables import ORD, Tables
 
 KEY = ["file_id", "sheet_name", "row_number"]
@@ -34,7 +34,7 @@ def release_rows(layouts: ReleaseLayouts, monthly: bool = True, historical: bool
 
 def typed_rows(rows: DataFrame, raw_ids: bool = False) -> DataFrame:
     raw = rows.select(*KEY, "_hist", release_order().alias(ORD), *raw_release_cells())
-    return raw.select(*KEY, *release_columns(raw_ids), "_hist", ORD)
+    return raw.select(*KEY, "_hist", ORD, *typed_cells()).select(*KEY, *release_columns(raw_ids), "_hist", ORD)
 
 
 def cleaned_rows(layouts: ReleaseLayouts, distinct: bool = False) -> DataFrame:

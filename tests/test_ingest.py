@@ -11,7 +11,7 @@ from builders import HEAD_A, HEAD_C, HEAD_H, manifest, sheet, sheets
 from lineagebook.functions.columns import clean_name
 from lineagebook.operators import schema
 from lineagebook.operators.schema import ReleaseLayouts, UnmappedColumnError
-from lineagebook.plans.inspections import clean_inspections, release_rows, typed_rows
+from lineagebook.plans.inspections import clean_inspections, cleaned_rows, release_rows, typed_rows
 
 @pytest.mark.parametrize("raw,clean", [
     ("LinkURN", "link_urn"), ("EstablishmentStatus (code)", "establishment_status_code"),
@@ -109,6 +109,14 @@ def test_repeated_rows_collapse_to_the_first_before_typing(spark):
     assert lay.data_rows().count() == 4
 
 
+def test_reading_rows_makes_methods_that_the_jvm_compiles(spark):
+    rows = cleaned_rows(two_layouts(spark))
+    rows.collect()
+    code = rows._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [code.apply(i)._3().maxMethodCodeSize() for i in range(code.size())]
+    assert sizes and max(sizes) < 8000
+
+
 def test_absent_and_empty_cells_repeat_each_other(spark):
     # Made-up rows: the second ends early instead of with an empty cell. The last two have a separator inside a cell, so
     # that their cells read the same in one piece.
