@@ -33,10 +33,14 @@ class TableStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
 
+    def _commits(self) -> list:
+        """All commits in order: a line for each change of a table, so few that they are sorted here."""
+        commits = read_if_written(self.spark, f"{self.path}/commits", _COMMITS)
+        return [] if commits is None else sorted(commits.collect(), key=lambda r: r["version"])
+
     def _versions(self, name: str) -> list:
         """The commits that make up a table: the last whole version and the changes after it."""
-        commits = read_if_written(self.spark, f"{self.path}/commits", _COMMITS)
-        rows = [] if commits is None else commits.where(F.col("name") == name).orderBy("version").collect()
+        rows = [r for r in self._commits() if r["name"] == name]
         whole = [i for i, r in enumerate(rows) if r["keys_path"] is None]
         return rows[whole[-1]:] if whole else []
 
@@ -64,8 +68,7 @@ class TableStore:
 
     def commit(self, **changes: Change) -> None:
         """Apply changes to several tables at once."""
-        commits = read_if_written(self.spark, f"{self.path}/commits", _COMMITS)
-        version = 1 if commits is None else (commits.agg(F.max("version")).first()[0] or 0) + 1
+        version = max([r["version"] for r in self._commits()], default=0) + 1
         lines = []
         for name, change in changes.items():
             folder = f"{self.path}/{name}/{version}-{uuid.uuid4().hex}"
