@@ -26,6 +26,7 @@ from lineagebook.session import cut_lineage
 SHEET_KEY = ("file_id", "sheet_name")
 RELEASE_NAMES = [n for n, _ in config.RELEASE_COLUMNS]
 SEPARATOR = "\x1f"  # between the cells of a row that is one text
+ROWS_PER_TASK = 250_000  # sheet rows that one task compares at a time
 
 
 class UnmappedColumnError(ValueError):
@@ -282,8 +283,10 @@ class ReleaseLayouts:
             (F.col("_group").cast("decimal(10,0)") * size + within.cast("decimal(19,0)")).alias("_place"))
         texts = rows.select("_kind", "_cells", F.array_join("_cells", SEPARATOR).alias("_text"), "_place")
         apart = F.substring_index("_text", SEPARATOR, len(RELEASE_NAMES)) != F.col("_text")
-        first = texts.select("_kind", "_text", F.when(apart, F.col("_cells")).alias("_apart"), "_place").groupBy(
-            "_kind", "_text", "_apart").agg((F.min("_place") % size).cast("bigint").alias("_place"))
+        # Dealt out by their text, in as many parts as there are rows for: a task's hash table has the same size for any input.
+        parts = max(1, -(-self.sheet_rows.count() // ROWS_PER_TASK))
+        first = texts.select("_kind", "_text", F.when(apart, F.col("_cells")).alias("_apart"), "_place").repartition(
+            parts, "_kind", "_text").groupBy("_kind", "_text", "_apart").agg((F.min("_place") % size).cast("bigint").alias("_place"))
         return first.select(
             F.coalesce("_apart", F.split("_text", SEPARATOR)).alias("cells"), F.shiftright("_place", 32).cast("int").alias("row_number"),
             F.col("_place").bitwiseAND(F.lit(2 ** 32 - 1)).cast("int").alias("_sheet"),

@@ -109,6 +109,15 @@ def test_repeated_rows_collapse_to_the_first_before_typing(spark):
     assert lay.data_rows().count() == 4
 
 
+def test_parts_for_comparing_rows_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(schema, "ROWS_PER_TASK", 5)
+    row = ["8001", "Oak", "10000001", "S5", "43000", "2", "", "0", "2", "2", "3", "2", "2"]  # made up
+    files = manifest(spark, [(1, "a.xlsx", dt.date(2016, 1, 1), ["School level data"])])
+    lay = ReleaseLayouts(sheets(spark, sheet(1, "School level data", HEAD_A, [[str(i), *row] for i in range(100)])), files)
+    parts = lay.distinct_data_rows().groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) > 10 and sum(r["count"] for r in parts) == 100
+
+
 def test_reading_rows_makes_methods_that_the_jvm_compiles(spark):
     rows = cleaned_rows(two_layouts(spark))
     rows.collect()
