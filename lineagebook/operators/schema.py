@@ -322,7 +322,7 @@ def typed_cells() -> list[Column]:
     of :data:`config.RELEASE_COLUMNS`, beside the text cells and the ``_p_`` columns.
 
     A loop over the cells keeps the generated code short. Converted column by column, they make one method that is too
-    long for the JVM to compile, and every row is then interpreted, three times as slow."""
+    long for the JVM to compile, and every row is then interpreted."""
     of = lambda kinds: F.array(*[F.col("_c_" + n) for n in names_of(*kinds)])
     return ([F.transform(of(("int", "bigint")), lambda c: c.try_cast("bigint")).alias("_numbers"),
              F.transform(of(("date",)), release_date).alias("_dates")]
