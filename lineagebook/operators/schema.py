@@ -277,15 +277,18 @@ class ReleaseLayouts:
         ).withColumn("_kind", F.min("_sheet").over(Window.partitionBy("_hist", "_canonical"))))
         within = F.shiftleft(F.col("row_number").cast("bigint"), 32) + F.col("_sheet")
         size = F.lit(Decimal(10) ** 19)  # more than any place within a group
-        rows = self._listed_rows(monthly, historical).join(
+        # Each cell is looked up by an expression of its own, as a loop over the layout is interpreted and takes twice the time. The
+        # few rows that keep their cells apart have the loop: a second copy of the lookups makes a method too long to be compiled.
+        cells = [F.coalesce(F.try_element_at("cells", F.col("_layout")[i]), F.lit("")) for i in range(len(RELEASE_NAMES))]
+        loop = F.transform("_layout", lambda p: F.coalesce(F.try_element_at(F.col("cells"), p), F.lit("")))
+        texts = self._listed_rows(monthly, historical).join(
             sheets.select(*SHEET_KEY, "_layout", "_kind", "_group", "_sheet"), list(SHEET_KEY)).select(
-            "_kind", F.transform("_layout", lambda p: F.coalesce(F.try_element_at(F.col("cells"), p), F.lit(""))).alias("_cells"),
+            "_kind", "cells", "_layout", F.concat_ws(SEPARATOR, *cells).alias("_text"),
             (F.col("_group").cast("decimal(10,0)") * size + within.cast("decimal(19,0)")).alias("_place"))
-        texts = rows.select("_kind", "_cells", F.array_join("_cells", SEPARATOR).alias("_text"), "_place")
         apart = F.substring_index("_text", SEPARATOR, len(RELEASE_NAMES)) != F.col("_text")
         # Dealt out by their text, in as many parts as there are rows for: a task's hash table has the same size for any input.
         parts = max(1, -(-self.sheet_rows.count() // ROWS_PER_TASK))
-        first = texts.select("_kind", "_text", F.when(apart, F.col("_cells")).alias("_apart"), "_place").repartition(
+        first = texts.select("_kind", "_text", F.when(apart, loop).alias("_apart"), "_place").repartition(
             parts, "_kind", "_text").groupBy("_kind", "_text", "_apart").agg((F.min("_place") % size).cast("bigint").alias("_place"))
         return first.select(
             F.coalesce("_apart", F.split("_text", SEPARATOR)).alias("cells"), F.shiftright("_place", 32).cast("int").alias("row_number"),
