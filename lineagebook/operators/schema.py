@@ -260,10 +260,12 @@ class ReleaseLayouts:
         # The layouts are read back from files, so Spark knows their size and picks the join by it.
         return self._listed_rows(monthly, historical).join(self.layouts(monthly, historical), list(SHEET_KEY))
 
-    def distinct_data_rows(self, monthly: bool = True, historical: bool = True, rows_first: bool = False) -> DataFrame:
+    def distinct_data_rows(self, monthly: bool = True, historical: bool = True, rows_first: bool = False,
+                           files_apart: DataFrame | None = None) -> DataFrame:
         """:meth:`data_rows` without repeats: of all rows with the same canonical cells only the first in input order
         (with ``rows_first``, a file's rows come in order of their numbers, whatever the sheet). ``cells`` holds the canonical
-        cells alone.
+        cells alone. Rows of ``files_apart`` (file_id) are compared among themselves only, so that the rows of the other workbooks
+        are what they are without those.
 
         Every month lists most inspections again, so few rows are left to be typed and compared. A row's place in the order
         is one number, which lets Spark collapse the repeats in a hash table instead of sorting all rows. To keep that table
@@ -271,10 +273,13 @@ class ReleaseLayouts:
         has it; only rows with the separator inside a cell keep their cells apart."""
         order = [F.col("_hist"), F.coalesce("_file_name", F.lit(chr(0x10FFFF))), F.col("_sheet_pos")]
         tied = Window.partitionBy(*order[:2 if rows_first else 3])
-        sheets = cut_lineage(sequence_within(self.layouts(monthly, historical), [], order + [F.col(k) for k in SHEET_KEY], "_sheet").select(
+        layouts = self.layouts(monthly, historical).withColumn("_side", F.lit(False))
+        if files_apart is not None:
+            layouts = layouts.drop("_side").join(files_apart.select("file_id", F.lit(True).alias("_side")).distinct(), "file_id", "left")
+        sheets = cut_lineage(sequence_within(layouts, [], order + [F.col(k) for k in SHEET_KEY], "_sheet").select(
             "*", F.min("_sheet").over(tied).alias("_group"),
             F.transform("_layout", lambda p, i: F.when(p.isNotNull(), i + 1)).alias("_canonical"),
-        ).withColumn("_kind", F.min("_sheet").over(Window.partitionBy("_hist", "_canonical"))))
+        ).withColumn("_kind", F.min("_sheet").over(Window.partitionBy("_hist", "_canonical", "_side"))))
         within = F.shiftleft(F.col("row_number").cast("bigint"), 32) + F.col("_sheet")
         size = F.lit(Decimal(10) ** 19)  # more than any place within a group
         # Each cell is looked up by an expression of its own, as a loop over the layout is interpreted and takes twice the time. The

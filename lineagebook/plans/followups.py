@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from lineagebook.operators import cleaning as C
 from lineagebook.operators.links import conform_register
-from lineagebook.operators.schema import ReleaseLayouts, manifest_latest
 from lineagebook.plans.history import HistoryInputs, attributed_rows, history_from, history_table
-from lineagebook.plans.inspections import clean_inspections, layouts_for, release_rows
+from lineagebook.plans.inspections import clean_inspections_with_and_without, layouts_for, release_rows
 from lineagebook.session import cut_lineage
 from lineagebook.sources.tables import Tables
 
@@ -68,10 +67,11 @@ def changed_inspections(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def history_changes_since(spark: SparkSession, root: str, day: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
     """What the workbooks that first landed after ``day`` changed in the history."""
-    t, now = Tables(spark, root), HistoryInputs(spark, root)
-    late = cut_lineage(manifest_latest(t.release_files()).where(F.to_date("first_landed_at") > F.lit(day)).select("file_id"))
-    then = ReleaseLayouts(t.sheet_rows().join(late, "file_id", "left_anti"), t.release_files())
-    before = history_from(cut_lineage(clean_inspections(then)), now.closure, now.register)
+    layouts = layouts_for(spark, root)
+    late = cut_lineage(layouts.manifest.where(F.to_date("first_landed_at") > F.lit(day)).select("file_id"))
+    every, rest = clean_inspections_with_and_without(layouts, late)
+    now = HistoryInputs(spark, root, clean=every)
+    before = history_from(cut_lineage(rest), now.closure, now.register)
     return changed_inspections(before, history_table(now))
 
 

@@ -16,12 +16,13 @@ from lineagebook.sources.tables import Tables
 
 
 class HistoryInputs:
-    """Clean inspections (with input order), register and closure for one set of tables."""
+    """Clean inspections (with input order), register and closure for one set of tables. ``clean`` gives the
+    inspections where they are already derived."""
 
-    def __init__(self, spark: SparkSession, root: str, files: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, files: DataFrame | None = None, clean: DataFrame | None = None):
         t = Tables(spark, root)
         self.register = L.conform_register(t.school_register())
-        self.clean = cut_lineage(clean_inspections(layouts_for(spark, root, files)))
+        self.clean = cut_lineage(clean_inspections(layouts_for(spark, root, files)) if clean is None else clean)
         self._links = t.school_links()
         self._raw_register = t.school_register()
         self._closure: DataFrame | None = None

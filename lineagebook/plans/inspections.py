@@ -14,6 +14,7 @@ from lineagebook import config
 from lineagebook.operators import cleaning as C
 from lineagebook.operators import dedup as D
 from lineagebook.operators.schema import ReleaseLayouts, raw_release_cells, release_columns, release_order, typed_cells
+from lineagebook.session import cut_lineage
 from lineagebook.sources.tables import ORD, Tables
 
 KEY = ["file_id", "sheet_name", "row_number"]
@@ -37,10 +38,10 @@ def typed_rows(rows: DataFrame, raw_ids: bool = False) -> DataFrame:
     return raw.select(*KEY, "_hist", ORD, *typed_cells()).select(*KEY, *release_columns(raw_ids), "_hist", ORD)
 
 
-def cleaned_rows(layouts: ReleaseLayouts, distinct: bool = False) -> DataFrame:
+def cleaned_rows(layouts: ReleaseLayouts, distinct: bool = False, files_apart: DataFrame | None = None) -> DataFrame:
     """Monthly and historical rows after key, id, label, date and sentinel cleaning, scored. With ``distinct``,
-    rows that repeat an earlier one are left out."""
-    rows = C.drop_missing_keys(typed_rows(layouts.distinct_data_rows() if distinct else layouts.data_rows()))
+    rows that repeat an earlier one are left out, those of ``files_apart`` (file_id) only if it is one of theirs."""
+    rows = C.drop_missing_keys(typed_rows(layouts.distinct_data_rows(files_apart=files_apart) if distinct else layouts.data_rows()))
     monthly = ~F.col("_hist")
     rows = rows.withColumns({
         "inspection_id": F.when(monthly, C.prefixed(F.col("inspection_id"))).otherwise(F.col("inspection_id")),
@@ -63,6 +64,20 @@ def clean_inspections(layouts: ReleaseLayouts, check: bool = True) -> DataFrame:
     return best.withColumnsRenamed(dict(config.AT_TIME_RENAMES))
 
 
+def clean_inspections_with_and_without(layouts: ReleaseLayouts, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`clean_inspections` of all workbooks, and of all but ``files`` (file_id), from one reading of the rows.
+
+    The best row of an inspection among all workbooks is the better of its best rows on both sides. All workbooks
+    together pass the column check, so no smaller set of them gives a column another name."""
+    layouts.check_mapped()
+    late = files.select("file_id", F.lit(True).alias("_late")).distinct()
+    rows = cleaned_rows(layouts, distinct=True, files_apart=files).join(late, "file_id", "left").select(
+        *RELEASE_NAMES, "rating_sum", ORD, "_late")
+    best = cut_lineage(D.best_per_inspection(rows, ("urn", "inspection_id", "_late")))
+    every, rest = D.best_per_inspection(best.drop("_late")), best.where("_late is null").drop("_late")
+    return tuple(D.best_per_date(b).withColumnsRenamed(dict(config.AT_TIME_RENAMES)) for b in (every, rest))
+
+
 def build_clean_inspections(spark: SparkSession, root: str) -> DataFrame:
     """All monthly and historical release rows conformed to one typed inspection table."""
     return clean_inspections(layouts_for(spark, root)).select(*CLEAN_COLUMNS)

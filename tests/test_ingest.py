@@ -11,7 +11,7 @@ from builders import HEAD_A, HEAD_C, HEAD_H, manifest, sheet, sheets
 from lineagebook.functions.columns import clean_name
 from lineagebook.operators import schema
 from lineagebook.operators.schema import ReleaseLayouts, UnmappedColumnError
-from lineagebook.plans.inspections import clean_inspections, cleaned_rows, release_rows, typed_rows
+from lineagebook.plans.inspections import clean_inspections, clean_inspections_with_and_without, cleaned_rows, release_rows, typed_rows
 
 @pytest.mark.parametrize("raw,clean", [
     ("LinkURN", "link_urn"), ("EstablishmentStatus (code)", "establishment_status_code"),
@@ -109,6 +109,21 @@ def test_repeated_rows_collapse_to_the_first_before_typing(spark):
     assert lay.data_rows().count() == 4
 
 
+def test_one_reading_gives_the_inspections_with_and_without_some_workbooks(spark):
+    # Made-up inspections: "a_new" comes first by name, repeats one row of "b_old", betters another and adds a third.
+    row = lambda urn, grade: [urn, "8001", "Oak", "1000" + urn, "S5", "43000", grade, "", "0", "2", "2", grade, "2", "2"]
+    rows = (sheet(1, "School level data", HEAD_A, [row("100", "2"), row("101", "1"), row("102", "3")])
+            + sheet(2, "School level data", HEAD_A, [row("100", "2"), row("101", "4"), row("100", "2")]))
+    files = manifest(spark, [(1, "a_new.xlsx", dt.date(2016, 2, 1), ["School level data"]),
+                             (2, "b_old.xlsx", dt.date(2016, 1, 1), ["School level data"])])
+    lay, new = ReleaseLayouts(sheets(spark, rows), files), spark.createDataFrame([(1,)], "file_id long")
+    every, rest = clean_inspections_with_and_without(lay, new)
+    grades = lambda df: sorted((r["urn"], r["overall_effectiveness"]) for r in df.collect())
+    assert grades(every) == [(100, 2), (101, 1), (102, 3)] and grades(rest) == [(100, 2), (101, 4)]
+    for got, wanted in ((every, clean_inspections(lay)), (rest, clean_inspections(lay.without(new)))):
+        assert sorted(map(str, got.select(wanted.columns).collect())) == sorted(map(str, wanted.collect()))
+
+
 def test_parts_for_comparing_rows_grow_with_the_rows(spark, monkeypatch):
     monkeypatch.setattr(schema, "ROWS_PER_TASK", 5)
     row = ["8001", "Oak", "10000001", "S5", "43000", "2", "", "0", "2", "2", "3", "2", "2"]  # made up
